@@ -406,6 +406,11 @@ def sales_extract_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write_and_read(spark, "sales-rejects", "bronze", "sales_extract_rejects", rejected)
 
 
+def extract_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Good and bad line counts per extract file (headers and empty lines excluded)."""
+    return extract.line_counts(extract.judge_lines(_extract_lines(spark, source_dir)))
+
+
 # Streams -------------------------------------------------------------------
 
 
