@@ -63,3 +63,75 @@ def prefix_sums(
         out = out.withColumn(total_name, F.col("_kiln_total"))
         keep.append(total_name)
     return out.select(*keep)
+
+
+def grouped_running_totals(
+    df: DataFrame,
+    group: str,
+    order_by: Sequence[str],
+    sums: dict[str, str],
+    seq_name: str,
+    previous: dict[str, str],
+    buckets: int | None = None,
+) -> DataFrame:
+    """Per-group running aggregates in ``order_by`` order, split across tasks.
+
+    Adds ``seq_name`` (1-based position within the group), one running sum
+    per ``sums`` entry (output name -> column, NULL counted as 0) and, per
+    ``previous`` entry, the value of a column on the group's previous row.
+    ``order_by`` must order the rows of a group completely.
+
+    A plain window puts a whole group in one task, so a customer holding a
+    large share of the rows would be one huge task. Here rows are
+    range-partitioned on (group, order), frozen by one write, scanned per
+    (group, range) in parallel, and each range receives a carry (rows, sums
+    and last values of the group's earlier ranges) from a small table with
+    one row per (group, range).
+    """
+    spark = df.sparkSession
+    cols = df.columns
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    ranged = df.repartitionByRange(buckets, F.col(group).asc_nulls_first(), *order).withColumn(
+        _BUCKET, F.spark_partition_id()
+    )
+    path = scratch_path(spark, f"scan-{seq_name}")
+    ranged.write.parquet(path)
+    frozen = spark.read.schema(ranged.schema).parquet(path)
+
+    local_w = Window.partitionBy(group, _BUCKET).orderBy(*order)
+    running = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = frozen.select(
+        *cols,
+        _BUCKET,
+        F.row_number().over(local_w).alias("_kiln_lseq"),
+        *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(running).alias(f"_kiln_ls_{o}") for o, c in sums.items()],
+        *[F.lag(c).over(local_w).alias(f"_kiln_lp_{o}") for o, c in previous.items()],
+    )
+    last_in_range = F.struct(*[F.col(c) for c in order_by])
+    per_range = frozen.groupBy(group, _BUCKET).agg(
+        F.count(F.lit(1)).alias("_kiln_n"),
+        *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(f"_kiln_s_{o}") for o, c in sums.items()],
+        *[F.max_by(F.col(c), last_in_range).alias(f"_kiln_last_{o}") for o, c in previous.items()],
+    )
+    # One row per (group, range): a hot group spans at most ``buckets`` rows.
+    earlier = Window.partitionBy(group).orderBy(_BUCKET)
+    before = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_range.select(
+        group,
+        _BUCKET,
+        F.coalesce(F.sum("_kiln_n").over(before), F.lit(0)).alias("_kiln_cn"),
+        *[F.coalesce(F.sum(f"_kiln_s_{o}").over(before), F.lit(0)).alias(f"_kiln_cs_{o}") for o in sums],
+        *[F.lag(f"_kiln_last_{o}").over(earlier).alias(f"_kiln_cp_{o}") for o in previous],
+    )
+    joined = local.join(carry, [group, _BUCKET])
+    return joined.select(
+        *cols,
+        (F.col("_kiln_lseq") + F.col("_kiln_cn")).alias(seq_name),
+        *[(F.col(f"_kiln_ls_{o}") + F.col(f"_kiln_cs_{o}")).alias(o) for o in sums],
+        *[
+            F.when(F.col("_kiln_lseq") == 1, F.col(f"_kiln_cp_{o}")).otherwise(F.col(f"_kiln_lp_{o}")).alias(o)
+            for o in previous
+        ],
+    )

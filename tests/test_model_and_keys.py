@@ -140,3 +140,26 @@ def test_prefix_sums_match_brute_force(spark):
     out = ordered.prefix_sums(df, [F.col("v").asc()], "n", "before", "total", buckets=3)
     got = {r.v: (r.before, r.total) for r in out.collect()}
     assert got == {1: (0, 8), 2: (2, 8), 3: (3, 8), 5: (4, 8), 9: (5, 8)}
+
+
+@pytest.mark.parametrize("buckets", [1, 4, 13])
+def test_grouped_running_totals_match_a_window_with_a_hot_group(spark, buckets):
+    rnd = random.Random(3)
+    rows = []
+    for i in range(500):
+        cust = 1 if rnd.random() < 0.4 else rnd.randrange(2, 30)  # customer 1 is hot
+        rows.append((cust, f"O{i:04d}", D(2024, 1, 1) + dt.timedelta(rnd.randrange(60)),
+                     None if rnd.random() < 0.1 else rnd.randrange(100)))
+    df = spark.createDataFrame(rows, "c int, o string, d date, s int").repartition(5)
+    got = ordered.grouped_running_totals(
+        df, "c", ["d", "o"], {"run": "s"}, "seq", {"prev": "d"}, buckets=buckets
+    )
+    w = Window.partitionBy("c").orderBy("d", "o")
+    expected = df.select(
+        "c", "o", "d", "s",
+        F.row_number().over(w).alias("seq"),
+        F.sum(F.coalesce("s", F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
+        F.lag("d").over(w).alias("prev"),
+    )
+    cols = ["c", "o", "d", "s", "seq", "run", "prev"]
+    assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, expected.select(cols).collect()))
