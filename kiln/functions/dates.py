@@ -29,10 +29,22 @@ def int_to_date(c: Column | str, strict: bool = False) -> Column:
     NULL, 0 and values whose decimal text is not 8 characters long (a minus
     sign counts) give NULL. An 8-character value that is no calendar date
     (20230231) gives NULL, or raises when ``strict``.
+
+    The default path splits the integer arithmetically and checks month and
+    day against the calendar, which keeps the work inside generated code
+    instead of formatting and parsing text per row.
     """
-    text = _col(c).cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when((_col(c) != F.lit(0)) & (F.length(text) == F.lit(8)), parsed)
+    v = _col(c)
+    if strict:
+        text = v.cast("string")
+        return F.when((v != F.lit(0)) & (F.length(text) == F.lit(8)), F.to_date(text, "yyyyMMdd"))
+    # Negative 8-character values (a minus sign and 7 digits) are no dates.
+    year = F.floor(v / 10000).cast("int")
+    month = (F.floor(v / 100) % 100).cast("int")
+    day = (v % 100).cast("int")
+    shaped = (v >= F.lit(10_000_000)) & (v <= F.lit(99_999_999)) & month.between(1, 12) & (day >= 1)
+    month_end = F.dayofmonth(F.last_day(F.when(shaped, F.make_date(year, month, F.lit(1)))))
+    return F.when(shaped & (day <= month_end), F.make_date(year, month, day))
 
 
 def month_start(c: Column | str) -> Column:

@@ -15,11 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.sources.workspace import scratch_path
+from kiln.sources.workspace import freeze, scratch_path
 
 _BUCKET = "_kiln_bucket"
 _POS = "_kiln_pos"
 _OFFSET = "_kiln_offset"
+_ROW = "_kiln_row"
 
 
 def assign_surrogate_keys(
@@ -37,20 +38,23 @@ def assign_surrogate_keys(
     column are interchangeable. ``buckets`` (default: the session's shuffle
     partitions) is the number of ranges; the offset table has that many rows.
 
-    The ranged rows are written once under the checkpoint folder, which also
-    cuts lineage: a lost executor recomputes from that copy, not from the
-    upstream joins.
+    The input is first frozen (written once under the checkpoint folder), so
+    upstream joins run once and a lost executor recomputes from that copy.
+    Scanning the copy is deterministic, so each row's position in it is a
+    stable last tie-break: even a group of identical rows holding a large
+    share of the data is split across ranges instead of landing in one task.
     """
     spark = df.sparkSession
     cols = df.columns
     if tie_break is None:
         tie_break = [c for c in cols if c not in order_by]
-    sort_exprs = [F.col(c).asc_nulls_first() for c in [*order_by, *tie_break]]
+    base = freeze(df, f"keys-input-{name}").withColumn(_ROW, F.monotonically_increasing_id())
+    sort_exprs = [F.col(c).asc_nulls_first() for c in [*order_by, *tie_break, _ROW]]
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pid = F.spark_partition_id().cast("long")
     ranged = (
-        df.repartitionByRange(buckets, *sort_exprs)
+        base.repartitionByRange(buckets, *sort_exprs)
         .sortWithinPartitions(*sort_exprs)
         .withColumns(
             {

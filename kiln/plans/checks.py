@@ -172,7 +172,7 @@ def check_bronze_dates(raw_sales: DataFrame) -> DataFrame:
         F.when(v <= 0, F.lit("not_positive"))
         .when(F.length(v.cast("string")) != 8, F.lit("length"))
         .when((v < rules.INT_DATE_MIN) | (v > rules.INT_DATE_MAX), F.lit("out_of_range"))
-        .when(F.try_to_date(v.cast("string"), "yyyyMMdd").isNull(), F.lit("not_a_date"))
+        .when(kf.int_to_date(v).isNull(), F.lit("not_a_date"))
     )
     return (
         unpivoted.where(v.isNotNull())

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,3 +29,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one intermediate table."""
     return f"{checkpoint_root(spark)}/kiln-{uuid.uuid4().hex}/{label}"
+
+
+def freeze(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint root and read it back.
+
+    The copy cuts lineage (a lost executor recomputes from it, not from the
+    upstream joins), and scanning it is deterministic: the same rows come in
+    the same order on every attempt.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
