@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln import functions as kf
+from kiln.operators.ordered import grouped_running_totals
 
 _JOIN_KEY = "_kiln_join_key"
 
@@ -132,7 +133,7 @@ def latest_per_key(
 
 def derive_end_dates(
     df: DataFrame,
-    keys: Sequence[str | Column],
+    key: Column,
     start: str,
     end: str,
     tie_break: Sequence[str] = (),
@@ -140,7 +141,21 @@ def derive_end_dates(
     """End each version one day before the next version of its key starts.
 
     Versions are ordered by ``start`` (NULL first), then ``tie_break``; the
-    last version's end is NULL. Any delivered end value is replaced.
+    last version's end is NULL. Any delivered end value is replaced. The
+    "next version" is found by a range-split scan, so a key with very many
+    versions is spread over several tasks instead of one window partition.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_first(), *_sort_cols(tie_break))
-    return df.withColumn(end, F.date_sub(F.lead(F.col(start)).over(w).cast("date"), 1))
+    cols = [c for c in df.columns]
+    scanned = grouped_running_totals(
+        df,
+        group=key,
+        order_by=[start, *tie_break],
+        sums={},
+        seq_name="_kiln_version_seq",
+        previous={},
+        following={"_kiln_next_start": start},
+    )
+    return scanned.select(
+        *[c for c in cols if c != end],
+        F.date_sub(F.col("_kiln_next_start").cast("date"), 1).alias(end),
+    ).select(*cols)

@@ -67,19 +67,22 @@ def prefix_sums(
 
 def grouped_running_totals(
     df: DataFrame,
-    group: str,
+    group: str | Column,
     order_by: Sequence[str],
     sums: dict[str, str],
     seq_name: str,
     previous: dict[str, str],
     buckets: int | None = None,
+    following: dict[str, str] | None = None,
 ) -> DataFrame:
     """Per-group running aggregates in ``order_by`` order, split across tasks.
 
     Adds ``seq_name`` (1-based position within the group), one running sum
     per ``sums`` entry (output name -> column, NULL counted as 0) and, per
-    ``previous`` entry, the value of a column on the group's previous row.
-    ``order_by`` must order the rows of a group completely.
+    ``previous`` / ``following`` entry, the value of a column on the group's
+    previous / next row. ``group`` may be a column name or expression.
+    ``order_by`` should order the rows of a group completely; rows equal in
+    it are taken in an arbitrary but fixed sequence.
 
     A plain window puts a whole group in one task, so a customer holding a
     large share of the rows would be one huge task. Here rows are
@@ -89,7 +92,11 @@ def grouped_running_totals(
     one row per (group, range).
     """
     spark = df.sparkSession
+    following = following or {}
     cols = df.columns
+    if not isinstance(group, str):
+        df = df.withColumn("_kiln_group", group)
+        group = "_kiln_group"
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_by]
@@ -104,16 +111,19 @@ def grouped_running_totals(
     running = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = frozen.select(
         *cols,
+        *([] if group in cols else [group]),
         _BUCKET,
         F.row_number().over(local_w).alias("_kiln_lseq"),
         *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(running).alias(f"_kiln_ls_{o}") for o, c in sums.items()],
         *[F.lag(c).over(local_w).alias(f"_kiln_lp_{o}") for o, c in previous.items()],
+        *[F.lead(c).over(local_w).alias(f"_kiln_lf_{o}") for o, c in following.items()],
     )
     last_in_range = F.struct(*[F.col(c) for c in order_by])
     per_range = frozen.groupBy(group, _BUCKET).agg(
         F.count(F.lit(1)).alias("_kiln_n"),
         *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(f"_kiln_s_{o}") for o, c in sums.items()],
         *[F.max_by(F.col(c), last_in_range).alias(f"_kiln_last_{o}") for o, c in previous.items()],
+        *[F.min_by(F.col(c), last_in_range).alias(f"_kiln_first_{o}") for o, c in following.items()],
     )
     # One row per (group, range): a hot group spans at most ``buckets`` rows.
     earlier = Window.partitionBy(group).orderBy(_BUCKET)
@@ -124,8 +134,15 @@ def grouped_running_totals(
         F.coalesce(F.sum("_kiln_n").over(before), F.lit(0)).alias("_kiln_cn"),
         *[F.coalesce(F.sum(f"_kiln_s_{o}").over(before), F.lit(0)).alias(f"_kiln_cs_{o}") for o in sums],
         *[F.lag(f"_kiln_last_{o}").over(earlier).alias(f"_kiln_cp_{o}") for o in previous],
+        *[F.lead(f"_kiln_first_{o}").over(earlier).alias(f"_kiln_cf_{o}") for o in following],
+        F.col("_kiln_n"),
+    )
+    # NULL is a group of its own, so the carry joins null-safely.
+    carry = carry.withColumnRenamed(group, "_kiln_cgroup").withColumnRenamed(_BUCKET, "_kiln_cbucket")
+    joined = local.join(
+        carry,
+        local[group].eqNullSafe(carry["_kiln_cgroup"]) & (local[_BUCKET] == carry["_kiln_cbucket"]),
     )
-    joined = local.join(carry, [group, _BUCKET])
     return joined.select(
         *cols,
         (F.col("_kiln_lseq") + F.col("_kiln_cn")).alias(seq_name),
@@ -134,4 +151,10 @@ def grouped_running_totals(
             F.when(F.col("_kiln_lseq") == 1, F.col(f"_kiln_cp_{o}")).otherwise(F.col(f"_kiln_lp_{o}")).alias(o)
             for o in previous
         ],
+        *[
+            F.when(F.col("_kiln_lseq") == F.col("_kiln_n"), F.col(f"_kiln_cf_{o}"))
+            .otherwise(F.col(f"_kiln_lf_{o}"))
+            .alias(o)
+            for o in following
+        ],
     )

@@ -21,7 +21,7 @@ from kiln import rules
 from kiln.plans import checks, gold, silver
 from kiln.schemas import BRONZE, GOLD, schema
 from kiln.sources import csv
-from kiln.sources.warehouse import Warehouse, Written
+from kiln.sources.warehouse import TextTooLong, Warehouse, Written, over_limit_flag
 
 AUDIT_SCHEMA = schema(
     "layer string, table_name string, row_count bigint, seconds double, status string, error string"
@@ -81,12 +81,16 @@ def load_bronze(
     tables: Sequence[str] = tuple(BRONZE),
     max_errors: int = 10,
     audit: LoadAudit | None = None,
+    text_limit: int | None = None,
 ) -> LoadAudit:
     """Refresh the raw tables from ``<source_dir>/<table>.csv`` (a file or a
     folder of files), typed by position.
 
     Bad rows are counted during the write; above ``max_errors`` the new
-    version is not published and the load fails.
+    version is not published and the load fails. ``text_limit`` (for example
+    ``kiln.schemas.TEXT_LIMIT``) makes text longer than the column limit fail
+    the load as well; by default long text is kept and reported by
+    ``check_text_length``.
     """
     audit = audit or LoadAudit()
     for name in tables:
@@ -99,10 +103,15 @@ def load_bronze(
             good = csv.good_rows(flagged)
             rows_obs = Observation(f"kiln_rows_{name}_{time.monotonic_ns()}")
             started = time.perf_counter()
-            good.observe(rows_obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+            metrics = [F.count(F.lit(1)).alias("rows")]
+            if text_limit is not None:
+                metrics.append(F.count_if(over_limit_flag(good, text_limit)).alias("too_long"))
+            good.observe(rows_obs, *metrics).write.parquet(path)
             bad = int(obs.get["bad"] or 0)
             if bad > max_errors:
                 raise csv.TooManyBadRows(f"{name}: {bad} bad rows, more than {max_errors}")
+            if text_limit is not None and int(rows_obs.get["too_long"] or 0) > 0:
+                raise TextTooLong(f"bronze.{name}: text longer than {text_limit} characters")
             warehouse.point("bronze", name, BRONZE[name].toDDL(), path)
             return Written("bronze", name, path, int(rows_obs.get["rows"]),
                            time.perf_counter() - started, BRONZE[name])
@@ -118,13 +127,19 @@ def load_silver(
     as_of: dt.datetime = rules.DEFAULT_AS_OF,
     tables: Sequence[str] = tuple(silver.BUILDERS),
     audit: LoadAudit | None = None,
+    text_limit: int | None = None,
 ) -> LoadAudit:
-    """Refresh the cleansed tables from the raw ones, one load stamp per run."""
+    """Refresh the cleansed tables from the raw ones, one load stamp per run.
+
+    ``text_limit`` fails a table whose text exceeds the column limit.
+    """
     audit = audit or LoadAudit()
     for name in tables:
 
         def step(name: str = name) -> Written:
-            return warehouse.replace("silver", name, silver.BUILDERS[name](bronze[name], as_of))
+            return warehouse.replace(
+                "silver", name, silver.BUILDERS[name](bronze[name], as_of), text_limit=text_limit
+            )
 
         _run_step(audit, "silver", name, step)
     return audit

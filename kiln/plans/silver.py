@@ -56,7 +56,7 @@ def silver_crm_prd_info(df: DataFrame, as_of: dt.datetime = rules.DEFAULT_AS_OF)
     """
     ended = model.derive_end_dates(
         df,
-        keys=[kf.match_key("prd_key")],
+        key=kf.match_key("prd_key"),
         start="prd_start_dt",
         end="prd_end_dt",
         tie_break=["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line"],

@@ -33,6 +33,26 @@ class Written:
     schema: StructType
 
 
+class TextTooLong(ValueError):
+    """Raised when a write would store text beyond the column limit."""
+
+
+def typed_rows(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df`` cast to a declared schema, column by column, in schema order."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def over_limit_flag(df: DataFrame, text_limit: int) -> F.Column:
+    """True for rows holding any text value longer than ``text_limit``."""
+    flags = [F.length(f.name) > text_limit for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    if not flags:
+        return F.lit(False)
+    out = flags[0]
+    for flag in flags[1:]:
+        out = out | flag
+    return F.coalesce(out, F.lit(False))
+
+
 def _quote(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
@@ -77,17 +97,37 @@ class Warehouse:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return f"{self.root}/{layer}/{name}/v-{stamp}-{uuid.uuid4().hex[:12]}"
 
-    def replace(self, layer: str, name: str, df: DataFrame) -> Written:
+    def replace(
+        self,
+        layer: str,
+        name: str,
+        df: DataFrame,
+        schema: StructType | None = None,
+        text_limit: int | None = None,
+    ) -> Written:
         """Replace a table's whole contents with ``df``.
 
-        Rows are counted while they are written (no second scan). The catalog
-        name is repointed only after the write has committed.
+        With ``schema`` the rows are cast to the declared types first. With
+        ``text_limit`` a write holding longer text fails and publishes
+        nothing, as a fixed-width text column would refuse the insert.
+        Rows (and over-long rows) are counted while they are written, with no
+        second scan. The catalog name is repointed only after the write has
+        committed.
         """
         started = time.perf_counter()
+        if schema is not None:
+            df = typed_rows(df, schema)
         path = self.new_version_path(layer, name)
         obs = Observation(f"kiln_{layer}_{name}_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if text_limit is not None:
+            metrics.append(F.count_if(over_limit_flag(df, text_limit)).alias("too_long"))
+        df.observe(obs, *metrics).write.parquet(path)
         rows = int(obs.get["rows"])
+        if text_limit is not None and int(obs.get["too_long"] or 0) > 0:
+            raise TextTooLong(
+                f"{layer}.{name}: {obs.get['too_long']} rows hold text longer than {text_limit} characters"
+            )
         self.point(layer, name, df.schema.toDDL(), path)
         return Written(layer, name, path, rows, time.perf_counter() - started, df.schema)
 

@@ -163,3 +163,16 @@ def test_grouped_running_totals_match_a_window_with_a_hot_group(spark, buckets):
     )
     cols = ["c", "o", "d", "s", "seq", "run", "prev"]
     assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, expected.select(cols).collect()))
+
+
+def test_end_dates_with_a_hot_key_and_a_null_key(spark):
+    rows = [(i, "HOT", T(2020, 1, 1) + dt.timedelta(days=i)) for i in range(300)]
+    rows += [(1000 + i, None, T(2021, 1, 1) + dt.timedelta(days=i)) for i in range(5)]
+    rows += [(2000, "x", None), (2001, "x", T(2022, 1, 1))]
+    df = spark.createDataFrame(rows, "id int, k string, s timestamp_ntz").withColumn("e", F.lit(None).cast("date"))
+    from kiln.operators.model import derive_end_dates
+
+    got = {r.id: r.e for r in derive_end_dates(df, F.col("k"), "s", "e", ["id"]).collect()}
+    assert got[0] == D(2020, 1, 1) and got[298] == D(2020, 1, 1) + dt.timedelta(days=298) and got[299] is None
+    assert got[1000] == D(2021, 1, 1) and got[1004] is None
+    assert got[2000] == D(2021, 12, 31) and got[2001] is None

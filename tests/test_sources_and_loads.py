@@ -146,3 +146,15 @@ def test_customer_stream_in_batches_equals_batch_build(spark, odd_dir):
     key = ["cst_id", "cst_create_date"]
     assert got.count() == full.count()
     assert got.select(key).exceptAll(full.select(key)).count() == 0
+
+
+def test_typed_write_enforces_text_limit_without_publishing(spark):
+    from kiln.sources.warehouse import TextTooLong
+
+    wh = Warehouse(spark, _scratch(), prefix="t_limit_")
+    ok = spark.createDataFrame([("a" * 50, 1)], "s string, n int")
+    wh.replace("bronze", "t", ok, schema=schema("s string, n bigint"), text_limit=50)
+    assert wh.table("bronze", "t").schema["n"].dataType.simpleString() == "bigint"
+    with pytest.raises(TextTooLong):
+        wh.replace("bronze", "t", spark.createDataFrame([("é" * 51, 2)], "s string, n int"), text_limit=50)
+    assert [r.s for r in wh.table("bronze", "t").collect()] == ["a" * 50]
