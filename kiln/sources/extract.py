@@ -35,6 +35,17 @@ def _body() -> F.Column:
     return F.regexp_replace(F.col("line"), "\r\\z", "")
 
 
+def _integer_ok(field: F.Column, typ: str) -> F.Column:
+    return (field == F.lit("")) | (field.rlike(INTEGER_TEXT) & F.trim(field).try_cast(typ).isNotNull())
+
+
+def _reason(fields: F.Column) -> F.Column:
+    types_ok = _integer_ok(F.get(fields, 2), "bigint") & F.forall(
+        F.slice(fields, 4, len(SALES_FIELDS) - 3), lambda f: _integer_ok(f, "int")
+    )
+    return F.when(F.size(fields) != len(SALES_FIELDS), F.lit("field_count")).when(~types_ok, F.lit("type"))
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither headers nor empty, with their split fields,
     parsed values and ``reason`` (NULL for good lines, else 'field_count'
@@ -43,24 +54,17 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     content = lines.where((F.col("line_no") != 1) & (body != F.lit(""))).withColumn(
         _FIELDS, F.split(body, ",", -1)
     )
-    n = len(SALES_FIELDS)
     parsed = {}
-    valid = []
     for i, (name, typ) in enumerate(SALES_FIELDS):
         raw = F.get(F.col(_FIELDS), i)
         if typ == "string":
             parsed[name] = F.when(raw != F.lit(""), raw)
-            continue
-        value = F.when(raw != F.lit(""), F.trim(raw).try_cast(typ))
-        parsed[name] = value
-        valid.append((raw == F.lit("")) | (raw.rlike(INTEGER_TEXT) & value.isNotNull()))
-    types_ok = valid[0]
-    for v in valid[1:]:
-        types_ok = types_ok & v
-    reason = (
-        F.when(F.size(_FIELDS) != n, F.lit("field_count"))
-        .when(~types_ok, F.lit("type"))
-    )
+        else:
+            parsed[name] = F.when(raw != F.lit(""), F.trim(raw).try_cast(typ))
+    # The reason is computed over a one-element array of the split fields:
+    # a filter on it is pushed below this projection, and binding the split
+    # once keeps the pushed filter from splitting the line once per field.
+    reason = F.get(F.transform(F.array(F.col(_FIELDS)), _reason), 0)
     return content.withColumns(parsed).withColumn("reason", reason)
 
 
