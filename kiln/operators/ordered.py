@@ -4,6 +4,11 @@
 in a total order, plus the grand total. Like the surrogate keys, it range-
 partitions on the order, freezes the ranges by writing them once, sums
 within each range, and adds a per-range offset from a small table.
+
+Both operators first freeze their input (one write under the checkpoint
+folder) and number its rows as scanned. That number is the last tie-break of
+the order, so rows equal in the order, even exact copies holding a large
+share of the data, are split across ranges instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -13,9 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.sources.workspace import scratch_path
+from kiln.sources.workspace import freeze, scratch_path
 
 _BUCKET = "_kiln_bucket"
+_ROW = "_kiln_row"
 _LOCAL = "_kiln_local"
 _OFFSET = "_kiln_offset"
 _SUM = "_kiln_sum"
@@ -40,7 +46,9 @@ def prefix_sums(
     cols = df.columns
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(buckets, *order_by).withColumn(_BUCKET, F.spark_partition_id())
+    base = freeze(df, f"prefix-input-{name}").withColumn(_ROW, F.monotonically_increasing_id())
+    order_by = [*order_by, F.col(_ROW).asc()]
+    ranged = base.repartitionByRange(buckets, *order_by).withColumn(_BUCKET, F.spark_partition_id())
     path = scratch_path(spark, f"prefix-{name}")
     ranged.write.parquet(path)
     frozen = spark.read.schema(ranged.schema).parquet(path)
@@ -82,7 +90,8 @@ def grouped_running_totals(
     ``previous`` / ``following`` entry, the value of a column on the group's
     previous / next row. ``group`` may be a column name or expression.
     ``order_by`` should order the rows of a group completely; rows equal in
-    it are taken in an arbitrary but fixed sequence.
+    it are taken in an arbitrary but fixed sequence (their position in the
+    frozen input).
 
     A plain window puts a whole group in one task, so a customer holding a
     large share of the rows would be one huge task. Here rows are
@@ -99,8 +108,9 @@ def grouped_running_totals(
         group = "_kiln_group"
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c).asc_nulls_first() for c in order_by]
-    ranged = df.repartitionByRange(buckets, F.col(group).asc_nulls_first(), *order).withColumn(
+    base = freeze(df, f"scan-input-{seq_name}").withColumn(_ROW, F.monotonically_increasing_id())
+    order = [F.col(c).asc_nulls_first() for c in [*order_by, _ROW]]
+    ranged = base.repartitionByRange(buckets, F.col(group).asc_nulls_first(), *order).withColumn(
         _BUCKET, F.spark_partition_id()
     )
     path = scratch_path(spark, f"scan-{seq_name}")
@@ -118,7 +128,7 @@ def grouped_running_totals(
         *[F.lag(c).over(local_w).alias(f"_kiln_lp_{o}") for o, c in previous.items()],
         *[F.lead(c).over(local_w).alias(f"_kiln_lf_{o}") for o, c in following.items()],
     )
-    last_in_range = F.struct(*[F.col(c) for c in order_by])
+    last_in_range = F.struct(*[F.col(c) for c in [*order_by, _ROW]])
     per_range = frozen.groupBy(group, _BUCKET).agg(
         F.count(F.lit(1)).alias("_kiln_n"),
         *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(f"_kiln_s_{o}") for o, c in sums.items()],

@@ -165,6 +165,32 @@ def test_grouped_running_totals_match_a_window_with_a_hot_group(spark, buckets):
     assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, expected.select(cols).collect()))
 
 
+def test_running_totals_split_a_group_of_exact_copies(spark):
+    # 300 identical rows of one customer plus a few others: the copies must
+    # not all land in one range, and the totals must still match a window.
+    rows = [(1, "O1", D(2024, 1, 1), 5)] * 300 + [(2, f"O{i}", D(2024, 1, i + 1), i) for i in range(10)]
+    df = spark.createDataFrame(rows, "c int, o string, d date, s int").repartition(3)
+    got = ordered.grouped_running_totals(df, "c", ["d", "o"], {"run": "s"}, "seq", {"prev": "d"}, buckets=4)
+    hot = got.where("c = 1")
+    assert sorted(r.seq for r in hot.collect()) == list(range(1, 301))
+    assert sorted(r.run for r in hot.collect()) == [5 * i for i in range(1, 301)]
+    assert hot.where("seq > 1 AND prev IS NULL").count() == 0
+
+    # The copies' output comes from more than one task.
+    spread = hot.select(F.spark_partition_id().alias("pid")).distinct().count()
+    assert spread > 1
+
+
+def test_prefix_sums_split_equal_order_values(spark):
+    rows = [(7, 1)] * 200 + [(3, 2), (9, 4)]
+    df = spark.createDataFrame(rows, "v int, w int").repartition(2)
+    out = ordered.prefix_sums(df, [F.col("v").asc()], "w", "before", "total", buckets=4)
+    sevens = sorted(r.before for r in out.where("v = 7").collect())
+    assert sevens == [2 + i for i in range(200)]
+    assert {r.before for r in out.where("v = 9").collect()} == {202}
+    assert {r.total for r in out.collect()} == {206}
+
+
 def test_end_dates_with_a_hot_key_and_a_null_key(spark):
     rows = [(i, "HOT", T(2020, 1, 1) + dt.timedelta(days=i)) for i in range(300)]
     rows += [(1000 + i, None, T(2021, 1, 1) + dt.timedelta(days=i)) for i in range(5)]
