@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln import rules
 from kiln.plans import silver
 from kiln.schemas import SILVER
 
+# Partition column of a customer table stored in hash buckets of cst_id.
+CUSTOMER_BUCKET = "cst_bucket"
+
+
+def customer_bucket(cst_id: Column, buckets: int) -> Column:
+    """The hash bucket (0..buckets-1) an id is stored in."""
+    return F.pmod(F.xxhash64(cst_id), F.lit(buckets)).cast("int")
+
 
 def merge_latest_customers(
     current: DataFrame | None, batch: DataFrame, as_of: dt.datetime = rules.DEFAULT_AS_OF

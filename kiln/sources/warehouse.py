@@ -131,6 +131,48 @@ class Warehouse:
         self.point(layer, name, df.schema.toDDL(), path)
         return Written(layer, name, path, rows, time.perf_counter() - started, df.schema)
 
+    def replace_partitions(self, layer: str, name: str, df: DataFrame, partition_col: str) -> Written:
+        """Replace only the partitions of a partitioned table that ``df`` holds.
+
+        ``df`` is written into a fresh version folder, partitioned by
+        ``partition_col`` (its last column), one file per partition. Only then
+        is each written partition of the catalog table pointed at its new
+        folder (or added). Partitions absent from ``df`` are not touched, so
+        the cost is that of the rewritten partitions, not of the table. Each
+        partition switches as a whole and its old files stay in place, so a
+        failure leaves every partition at its old or its new version.
+        """
+        started = time.perf_counter()
+        if df.columns[-1] != partition_col:
+            raise ValueError(f"{partition_col} must be the last column of the rows written")
+        path = self.new_version_path(layer, name)
+        obs = Observation(f"kiln_{layer}_{name}_{uuid.uuid4().hex[:8]}")
+        # The set of written partition values is bounded by the partition count.
+        observed = df.observe(
+            obs, F.count(F.lit(1)).alias("rows"), F.collect_set(partition_col).alias("parts")
+        )
+        observed.repartition(F.col(partition_col)).write.partitionBy(partition_col).parquet(path)
+        parts = list(obs.get["parts"] or [])
+        self.ensure_namespace(layer)
+        table = self.qualified(layer, name)
+        if not self.exists(layer, name):
+            self.spark.sql(
+                f"CREATE TABLE {table} ({df.schema.toDDL()}) USING parquet "
+                f"PARTITIONED BY (`{partition_col}`) LOCATION '{_quote(self.root)}/{layer}/{name}'"
+            )
+        known = {
+            row[0].split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()
+        }
+        for value in parts:
+            spec = f"PARTITION (`{partition_col}` = {value!r})"
+            where = f"LOCATION '{_quote(path)}/{partition_col}={value}'"
+            if str(value) in known:
+                self.spark.sql(f"ALTER TABLE {table} {spec} SET {where}")
+            else:
+                self.spark.sql(f"ALTER TABLE {table} ADD {spec} {where}")
+        self.spark.catalog.refreshTable(f"{self.namespace(layer)}.{name}")
+        return Written(layer, name, path, int(obs.get["rows"]), time.perf_counter() - started, df.schema)
+
     def read_version(self, written: Written) -> DataFrame:
         """The exact version a write produced (immune to later repointing)."""
         return self.spark.read.schema(written.schema).parquet(written.path)

@@ -5,7 +5,8 @@ outputs go to Spark's file sink, which commits each micro-batch exactly once
 through its own log, so a stop and restart from the checkpoint neither loses
 nor repeats rows. Results that change as data arrives (running totals, the
 current customer table) are rewritten per micro-batch into a new warehouse
-version, which is idempotent when a batch is replayed.
+version (for the customer table, only the hash buckets a batch touches),
+which is idempotent when a batch is replayed.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from kiln import functions as kf
 from kiln import rules
 from kiln.operators import quality as q
 from kiln.plans import silver
-from kiln.plans.upsert import merge_latest_customers
+from kiln.plans.upsert import CUSTOMER_BUCKET, customer_bucket, merge_latest_customers
 from kiln.schemas import BRONZE, SILVER, schema
 from kiln.sources import extract
 from kiln.sources.warehouse import Warehouse
@@ -204,18 +205,36 @@ def stream_customer_latest(
     warehouse: Warehouse,
     checkpoint: str,
     as_of: dt.datetime = rules.DEFAULT_AS_OF,
+    buckets: int = 64,
 ) -> DataFrame:
     """Keep the silver customer table current as customer records arrive.
 
-    Each micro-batch is merged into the stored table (newest record per id
-    wins; a stored NULL date loses to any date) and the merged table is
-    written as a new version.
+    The stored table is partitioned into ``buckets`` hash buckets of
+    ``cst_id``. Each micro-batch reads only the buckets its ids fall in,
+    merges into them (newest record per id wins; a stored NULL date loses to
+    any date) and republishes those buckets alone, so a small batch costs a
+    few buckets, not the whole table. The merge is idempotent, so a batch
+    replayed after a failure converges to the same table. Size ``buckets``
+    so that one bucket of the table fits one task comfortably.
     """
     table = "crm_cust_info"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = warehouse.table("silver", table) if warehouse.exists("silver", table) else None
-        warehouse.replace("silver", table, merge_latest_customers(current, batch, as_of))
+        keyed = batch.where(F.col("cst_id").isNotNull())
+        # At most ``buckets`` distinct values reach the driver.
+        touched = [r[0] for r in keyed.select(customer_bucket(F.col("cst_id"), buckets)).distinct().collect()]
+        if not touched:
+            return
+        current = None
+        if warehouse.exists("silver", table):
+            current = (
+                warehouse.table("silver", table).where(F.col(CUSTOMER_BUCKET).isin(touched)).drop(CUSTOMER_BUCKET)
+            )
+        merged = merge_latest_customers(current, keyed, as_of)
+        warehouse.replace_partitions(
+            "silver", table, merged.withColumn(CUSTOMER_BUCKET, customer_bucket(F.col("cst_id"), buckets)),
+            CUSTOMER_BUCKET,
+        )
 
     query = (
         source.read(spark)
@@ -225,4 +244,6 @@ def stream_customer_latest(
         .start()
     )
     _finish(query)
-    return warehouse.table("silver", table)
+    if not warehouse.exists("silver", table):
+        return spark.createDataFrame([], SILVER[table])
+    return warehouse.table("silver", table).drop(CUSTOMER_BUCKET)

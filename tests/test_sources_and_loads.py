@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from kiln.plans import loads, silver
 from kiln.plans.upsert import merge_latest_customers
-from kiln.schemas import BRONZE, schema
+from kiln.schemas import BRONZE, SILVER, schema
 from kiln.sources import csv, extract
 from kiln.sources.tables import read_all_raw, read_raw
 from kiln.sources.warehouse import Warehouse
 from kiln.streaming import jobs as streams
 
 AS_OF = dt.datetime(2026, 1, 1)
+D = dt.date
 
 
 def _scratch() -> str:
@@ -148,6 +149,34 @@ def test_customer_stream_in_batches_equals_batch_build(spark, odd_dir):
     assert got.select(key).exceptAll(full.select(key)).count() == 0
 
 
+def test_customer_stream_rewrites_only_touched_buckets(spark):
+    cols = BRONZE["crm_cust_info"]
+    first = [(i, f"AW{i:05d}", " Ann ", "Lee", "S", "F", D(2020, 1, 1)) for i in range(1, 201)]
+    src = _scratch()
+    spark.createDataFrame(first, cols).write.parquet(f"{src}/cust/part=1")
+    wh = Warehouse(spark, _scratch(), prefix="t_bucket_cust_")
+    source = streams.StreamSource(f"{src}/cust", cols)
+    streams.stream_customer_latest(spark, source, wh, f"{wh.root}/ck", AS_OF, buckets=16)
+
+    # A later record for id 7 and an older one for id 8 (which must lose).
+    later = [(7, "AW00007", "Bo", "Lee", "M", "M", D(2021, 1, 1)), (8, "AW00008", "X", "Y", "M", "M", D(2019, 1, 1))]
+    spark.createDataFrame(later, cols).write.parquet(f"{src}/cust/part=2")
+    got = streams.stream_customer_latest(spark, source, wh, f"{wh.root}/ck", AS_OF, buckets=16)
+
+    rows = {r.cst_id: r for r in got.collect()}
+    assert len(rows) == 200 and got.columns == SILVER["crm_cust_info"].fieldNames()
+    assert rows[7].cst_firstname == "Bo" and rows[7].cst_create_date == D(2021, 1, 1)
+    assert rows[8].cst_firstname == "Ann"
+    stored = wh.table("silver", "crm_cust_info").select(
+        "cst_id", "cst_bucket", F.regexp_extract(F.input_file_name(), r"/(v-[^/]+)/", 1).alias("version")
+    )
+    versions = stored.groupBy("version").agg(F.collect_set("cst_bucket").alias("b")).collect()
+    assert len(versions) == 2
+    newest = [set(v.b) for v in versions if 7 in {r.cst_id for r in stored.where(F.col("version") == v.version).collect()}]
+    touched = {r.cst_bucket for r in stored.where("cst_id IN (7, 8)").collect()}
+    assert newest == [touched]
+
+
 def test_typed_write_enforces_text_limit_without_publishing(spark):
     from kiln.sources.warehouse import TextTooLong
 
