@@ -380,6 +380,12 @@ def sales_at_version_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.sales_at_version_cost(_silver(spark, source_dir, "crm_sales_details"), versions)
 
 
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: orders, lines, sales and margin at version cost to date."""
+    versions = product_version_history(spark, source_dir)
+    return history.customer_lifetime_value(_silver(spark, source_dir, "crm_sales_details"), versions)
+
+
 def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.product_cost_changes(read_raw(spark, source_dir, "crm_prd_info"))
 
