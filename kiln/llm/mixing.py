@@ -177,7 +177,9 @@ def draw_slots(plan: DataFrame, block_words: int, shard_slots: int, seed: int) -
     )
     chunks = sources.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / SLOT_CHUNK))))
     nth = F.sequence(F.col("chunk") * SLOT_CHUNK, F.least((F.col("chunk") + 1) * SLOT_CHUNK, F.col("slots")) - 1)
-    slots = chunks.repartition("src", "chunk").withColumn("nth", F.explode(nth))
+    # A few small rows become many: the number of tasks is given, not left to their size.
+    tasks = int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = chunks.repartition(tasks, "src", "chunk").withColumn("nth", F.explode(nth))
     seeded = F.lit(seed)
     at = shuffled(F.col("slots_before") + F.col("nth"), F.col("all_slots"), seeded)
     turn, index = F.floor(F.col("nth") / F.col("blocks")), F.col("nth") % F.col("blocks")
@@ -187,7 +189,7 @@ def draw_slots(plan: DataFrame, block_words: int, shard_slots: int, seed: int) -
     left = F.when(turn < F.col("passes"), block).otherwise(F.col("rest") - index * block)
     return slots.select(
         F.floor(at / shard_slots).alias("shard"), (at % shard_slots).alias("slot"), "src", take_block.alias("take_block"), F.least(left, block).alias("slot_words")
-    )
+    ).repartition("src", "take_block")
 
 
 def mixture_shares(docs: DataFrame) -> DataFrame:
