@@ -30,6 +30,7 @@ from kiln.llm.wordpieces import ASCII_SPACE, WordEncoder, shifted
 
 MAGIC = b"TOKENIDS1"
 BLOCK = "<QQQQ"  # documents, ids, 64-bit words, checkpoints
+COUNTED = 1 << 16
 IDS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.large_binary())])
 
 PLAIN = np.array([chr(c).isalpha() if c < 128 else False for c in range(256)])
@@ -105,7 +106,8 @@ def raw_blocks(path: str) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
 
 
 def count_ids(raw: DataFrame) -> np.ndarray:
-    """How often each id occurs; the sums have one row per id of the vocabulary."""
+    """How often each id occurs. Each file gives one row of counts for each range
+    of ``COUNTED`` ids; their sums are as long as the vocabulary."""
 
     def count(row: dict) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
@@ -113,13 +115,19 @@ def count_ids(raw: DataFrame) -> np.ndarray:
             found = np.bincount(ids, minlength=len(total))
             found[: len(total)] += total
             total = found
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"id": pa.array(seen, pa.int64()), "n": total[seen]})
-
-    rows = read_files(raw, count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(int(rows["id"].to_numpy().max(initial=-1)) + 1, np.int64)
-    counts[rows["id"].to_numpy()] = rows["n"].to_numpy()
-    return counts
+        total = np.pad(total, (0, -len(total) % COUNTED)).reshape(-1, COUNTED)
+        yield pa.RecordBatch.from_pydict({"low": pa.array(range(len(total)), pa.int32()), "counts": pa.array([x.tobytes() for x in total], pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x, np.int64) for x in table["counts"].to_pylist())
+        return pa.table({"low": table["low"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "low int, counts binary"
+    sums = read_files(raw, count, schema).groupBy("low").applyInArrow(add, schema).toArrow().to_pylist()
+    counts = np.zeros((max((r["low"] for r in sums), default=0) + 1, COUNTED), np.int64)
+    for r in sums:
+        counts[r["low"]] = np.frombuffer(r["counts"], np.int64)
+    return counts.reshape(-1)
 
 
 def compress(raw: DataFrame) -> DataFrame:
