@@ -43,6 +43,8 @@ PATTERNS = (
 )
 #: Long tokens with letters and digits: secrets only if few owners hold them.
 OWNED = Pattern("owned", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{20,}", 0, 20)
+FOUND = "array<struct<kind:string,start:int,end:int,secret:string>>"
+SPANS = "array<struct<start:int,rank:int,kind:string,end:int,owners:bigint,repositories:bigint,live:boolean>>"
 MASKS = {True: "[SECRET]", False: "[EXAMPLE-SECRET]"}
 
 
@@ -53,8 +55,7 @@ def matches(text: Column, pattern: Pattern) -> Column:
     whole = F.regexp_extract_all(text, regex, F.lit(0))
     secret = whole if pattern.group == 0 else F.regexp_extract_all(text, regex, F.lit(pattern.group))
     parts = F.arrays_zip(F.split(text, pattern.regex, -1).alias("gap"), whole.alias("whole"), secret.alias("secret"))
-    empty = F.lit(None).cast("array<struct<kind:string,start:int,end:int,secret:string>>")
-    empty = F.coalesce(empty, F.array().cast("array<struct<kind:string,start:int,end:int,secret:string>>"))
+    empty = F.array().cast(FOUND)
 
     def place(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
@@ -121,7 +122,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     """Per document: matches per fixed kind, a digest of their spans, all spans."""
     docs = docs.select("doc_id", "text", "source")
     rows = with_spans(docs, scan_secrets(docs), "text", "doc_id", "spans").select(
-        "doc_id", F.coalesce("spans", F.filter(F.array(F.struct(*_EMPTY)), lambda s: F.lit(False))).alias("spans")
+        "doc_id", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")
     )
     fixed = F.filter("spans", lambda s: s["kind"] != OWNED.kind)
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -135,12 +136,6 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     )
 
 
-_EMPTY = [
-    F.lit(0).alias("start"), F.lit(0).alias("rank"), F.lit("").alias("kind"), F.lit(0).alias("end"),
-    F.lit(0).cast("long").alias("owners"), F.lit(0).cast("long").alias("repositories"), F.lit(False).alias("live"),
-]
-
-
 def mask_secrets(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id") -> DataFrame:
     """``docs`` with every secret replaced: live-looking credentials and copied
     examples get different marks. Texts without secrets stay as they are."""
