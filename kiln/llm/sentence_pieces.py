@@ -26,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from kiln.llm.arrays import _BASE, _BASE_INVERSE, mix64, ragged, text_slices
 from kiln.llm.wordpieces import WordEncoder, shifted
@@ -271,7 +272,7 @@ def model_file(path: str | None) -> bytes:
 def encode_texts(docs: DataFrame, model: bytes, text: str = "text", into: str = "piece_ids") -> DataFrame:
     """``docs`` with the piece ids of each whole text in place of the text."""
     at, kept = docs.columns.index(text), [c for c in docs.columns if c not in (text, into)]
-    schema = docs.select(*kept).schema.add(into, "array<int>")
+    schema = docs.select(*kept).schema.add(into, T.ArrayType(T.IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = loaded(model)[1]
@@ -288,7 +289,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", into: str =
 def decode_texts(encoded: DataFrame, model: bytes, ids: str = "piece_ids", into: str = "text") -> DataFrame:
     """``encoded`` with the text of each row's piece ids in place of the ids."""
     at, kept = encoded.columns.index(ids), [c for c in encoded.columns if c not in (ids, into)]
-    schema = encoded.select(*kept).schema.add(into, "string")
+    schema = encoded.select(*kept).schema.add(into, T.StringType())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = loaded(model)[0]
