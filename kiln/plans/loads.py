@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,9 +43,11 @@ class LoadAudit:
 
     rows: list[tuple] = field(default_factory=list)
     written: dict[tuple[str, str], Written] = field(default_factory=dict)
+    notes: dict[tuple[str, str], str] = field(default_factory=dict)
 
     def ok(self, w: Written) -> None:
-        self.rows.append((w.layer, w.table_name, w.row_count, w.seconds, "ok", None))
+        note = self.notes.get((w.layer, w.table_name))
+        self.rows.append((w.layer, w.table_name, w.row_count, w.seconds, "ok", note))
         self.written[(w.layer, w.table_name)] = w
 
     def failed(self, layer: str, table: str, seconds: float, error: BaseException) -> None:
@@ -79,15 +82,16 @@ def load_bronze(
     source_dir: str,
     warehouse: Warehouse,
     tables: Sequence[str] = tuple(BRONZE),
-    max_errors: int = 10,
+    max_errors: int = 0,
     audit: LoadAudit | None = None,
     text_limit: int | None = None,
 ) -> LoadAudit:
     """Refresh the raw tables from ``<source_dir>/<table>.csv`` (a file or a
     folder of files), typed by position.
 
-    Bad rows are counted during the write; above ``max_errors`` the new
-    version is not published and the load fails. ``text_limit`` (for example
+    Bad rows are kept as raw text in ``<table>_rejects``. With more than
+    ``max_errors`` of them (by default, with any) the new version is not
+    published and the load fails; otherwise the audit row tells their number. ``text_limit`` (for example
     ``kiln.schemas.TEXT_LIMIT``) makes text longer than the column limit fail
     the load as well; by default long text is kept and reported by
     ``check_text_length``.
@@ -108,6 +112,10 @@ def load_bronze(
                 metrics.append(F.count_if(over_limit_flag(good, text_limit)).alias("too_long"))
             good.observe(rows_obs, *metrics).write.parquet(path)
             bad = int(obs.get["bad"] or 0)
+            if bad:
+                rejects = raw.where(csv.bad_row_flag()).withColumnRenamed(csv.CORRUPT, "line")
+                warehouse.replace("bronze", f"{name}_rejects", rejects)
+                audit.notes[("bronze", name)] = f"{bad} bad rows set aside in {name}_rejects"
             if bad > max_errors:
                 raise csv.TooManyBadRows(f"{name}: {bad} bad rows, more than {max_errors}")
             if text_limit is not None and int(rows_obs.get["too_long"] or 0) > 0:
@@ -205,6 +213,32 @@ def write_audit(spark: SparkSession, warehouse: Warehouse, audit: LoadAudit, run
     audit.to_df(spark).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(path)
 
 
+@contextmanager
+def audited(spark: SparkSession, warehouse: Warehouse, run_id: str) -> Iterator[LoadAudit]:
+    """An audit whose rows are stored when the run ends, well or not."""
+    audit = LoadAudit()
+    try:
+        yield audit
+    finally:
+        write_audit(spark, warehouse, audit, run_id)
+
+
+def refresh_warehouse(
+    spark: SparkSession, extract_dir: str, warehouse: Warehouse, as_of: dt.datetime = rules.DEFAULT_AS_OF, run_id: str = "refresh"
+) -> LoadAudit:
+    """Extract files to bronze, silver and gold, then the quality report. The same
+    named tables are replaced on every run, and the audit is stored even if a
+    table fails."""
+    with audited(spark, warehouse, run_id) as audit:
+        load_bronze(spark, extract_dir, warehouse, audit=audit)
+        bronze = {name: warehouse.table("bronze", name) for name in BRONZE}
+        load_silver(spark, bronze, warehouse, as_of, audit=audit)
+        build_gold(spark, silver_tables(warehouse), warehouse, audit)
+        report = quality_report(bronze, silver_tables(warehouse), gold_tables(warehouse, audit), as_of)
+        warehouse.replace("ops", "quality_report", report)
+    return audit
+
+
 # The fourteen pass/fail checks: name -> (table it reads, how to run it).
 QUALITY_CHECKS: dict[str, tuple[str, Callable[..., DataFrame]]] = {
     "check_cust_id_primary_key": ("bronze.crm_cust_info", lambda t: checks.check_cust_id_primary_key(t["bronze.crm_cust_info"])),

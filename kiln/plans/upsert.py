@@ -21,13 +21,17 @@ def customer_bucket(cst_id: Column, buckets: int) -> Column:
 
 
 def merge_latest_customers(
-    current: DataFrame | None, batch: DataFrame, as_of: dt.datetime = rules.DEFAULT_AS_OF
+    current: DataFrame | None,
+    batch: DataFrame,
+    as_of: dt.datetime = rules.DEFAULT_AS_OF,
+    undated_replaces: bool = True,
 ) -> DataFrame:
     """Upsert raw customer records into the silver customer table.
 
     The batch is cleansed as the silver build does (newest record per id).
     A batch record replaces the stored record of its id when its create date
-    is later, or when the stored date is NULL; new ids are inserted; NULL
+    is later, or when the stored date is NULL (with ``undated_replaces`` off,
+    only if its own date is known); new ids are inserted; NULL
     ids are dropped. Merging the same batch again changes nothing. Stored
     rows keep their load stamp; replaced and new rows get ``as_of``.
     """
@@ -41,7 +45,7 @@ def merge_latest_customers(
     take_new = F.col("o_cst_id").isNull() | (
         F.col("n_cst_id").isNotNull()
         & (
-            F.col("o_cst_create_date").isNull()
+            (F.col("o_cst_create_date").isNull() & (F.lit(undated_replaces) | F.col("n_cst_create_date").isNotNull()))
             | F.coalesce(F.col("n_cst_create_date") > F.col("o_cst_create_date"), F.lit(False))
         )
     )

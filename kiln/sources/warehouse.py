@@ -6,10 +6,15 @@ failed write therefore leaves the previous version readable and complete,
 and a rerun replaces contents instead of appending. Readers that resolve
 the name see either the old or the new version, never a partial one.
 Old version folders are left in place; retention is the operator's choice.
+
+Each publication also leaves a small record beside the versions. A session whose
+catalog does not know a table finds it by the latest record, so a warehouse lives
+as long as its folder, whatever catalog the session has.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from dataclasses import dataclass
@@ -82,10 +87,63 @@ class Warehouse:
             f"LOCATION '{_quote(self.root)}/{layer}'"
         )
 
+    def _records(self, layer: str, name: str):
+        """(Hadoop file system, folder of publication records)."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{layer}/{name}/_published")
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
+
+    def record(self, layer: str, name: str, ddl: str, path: str, partition_col: str = "", parts: dict[str, str] | None = None) -> None:
+        """Note what a table's name now stands for."""
+        fs, folder = self._records(layer, name)
+        known = {"ddl": ddl, "path": path, "partition_col": partition_col, "parts": parts or {}}
+        hidden, shown = (self.spark._jvm.org.apache.hadoop.fs.Path(folder, f"{dot}{time.time_ns():020d}.json") for dot in (".", ""))
+        out = fs.create(hidden)
+        out.write(bytearray(json.dumps(known).encode()))
+        out.close()
+        fs.rename(hidden, shown)
+
+    def recorded(self, layer: str, name: str) -> dict | None:
+        """The latest publication record of a table, if there is one."""
+        fs, folder = self._records(layer, name)
+        if not fs.exists(folder):
+            return None
+        files = sorted(str(f.getPath().getName()) for f in fs.listStatus(folder))
+        files = [f for f in files if not f.startswith(".")]
+        if not files:
+            return None
+        stream = fs.open(self.spark._jvm.org.apache.hadoop.fs.Path(folder, files[-1]))
+        text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return json.loads(text)
+
+    def attach(self, layer: str, name: str) -> bool:
+        """Give the session's catalog a table that an earlier session published;
+        False if there is none."""
+        if self.spark.catalog.tableExists(f"{self.namespace(layer)}.{name}"):
+            return True
+        known = self.recorded(layer, name)
+        if known is None:
+            return False
+        self.ensure_namespace(layer)
+        table, column = self.qualified(layer, name), known["partition_col"]
+        by = f"PARTITIONED BY (`{column}`) " if column else ""
+        self.spark.sql(f"CREATE TABLE {table} ({known['ddl']}) USING parquet {by}LOCATION '{_quote(known['path'])}'")
+        if known["parts"]:
+            places = " ".join(f"PARTITION (`{column}` = {v}) LOCATION '{_quote(p)}'" for v, p in known["parts"].items())
+            self.spark.sql(f"ALTER TABLE {table} ADD {places}")
+        return True
+
     def point(self, layer: str, name: str, df_schema_ddl: str, path: str) -> None:
+        """Let a table's name stand for the rows in ``path``. A table whose columns
+        differ is created anew; only its catalog entry goes, no data."""
         self.ensure_namespace(layer)
         table = self.qualified(layer, name)
-        if self.spark.catalog.tableExists(f"{self.namespace(layer)}.{name}"):
+        exists = self.spark.catalog.tableExists(f"{self.namespace(layer)}.{name}")
+        if exists and self.spark.table(table).schema != StructType.fromDDL(df_schema_ddl):
+            self.spark.sql(f"DROP TABLE {table}")
+            exists = False
+        self.record(layer, name, df_schema_ddl, path)
+        if exists:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{_quote(path)}'")
             self.spark.catalog.refreshTable(f"{self.namespace(layer)}.{name}")
         else:
@@ -155,6 +213,7 @@ class Warehouse:
         parts = list(obs.get["parts"] or [])
         self.ensure_namespace(layer)
         table = self.qualified(layer, name)
+        places = (self.recorded(layer, name) or {"parts": {}})["parts"]
         if not self.exists(layer, name):
             self.spark.sql(
                 f"CREATE TABLE {table} ({df.schema.toDDL()}) USING parquet "
@@ -170,6 +229,8 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {table} {spec} SET {where}")
             else:
                 self.spark.sql(f"ALTER TABLE {table} ADD {spec} {where}")
+            places[str(value)] = f"{path}/{partition_col}={value}"
+        self.record(layer, name, df.schema.toDDL(), f"{self.root}/{layer}/{name}", partition_col, places)
         self.spark.catalog.refreshTable(f"{self.namespace(layer)}.{name}")
         return Written(layer, name, path, int(obs.get["rows"]), time.perf_counter() - started, df.schema)
 
@@ -179,10 +240,11 @@ class Warehouse:
 
     def table(self, layer: str, name: str) -> DataFrame:
         """The table's current version, resolved through the catalog."""
+        self.attach(layer, name)
         return self.spark.table(self.qualified(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.namespace(layer)}.{name}")
+        return self.attach(layer, name)
 
     def publish_view(self, layer: str, name: str, sql: str) -> None:
         """Define or replace a view evaluated on every read."""

@@ -30,17 +30,15 @@ from kiln.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class StreamSource:
-    """A folder of Parquet files, optionally narrowed by a file-name glob."""
+    """A Parquet table read as files arrive: a folder, or a path pattern that
+    matches one file or one folder of part files."""
 
     folder: str
     schema: StructType
-    glob: str | None = None
     max_files_per_trigger: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(self.schema)
-        if self.glob:
-            reader = reader.option("pathGlobFilter", self.glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         return reader.parquet(self.folder)
@@ -212,7 +210,7 @@ def stream_customer_latest(
     The stored table is partitioned into ``buckets`` hash buckets of
     ``cst_id``. Each micro-batch reads only the buckets its ids fall in,
     merges into them (newest record per id wins; a stored NULL date loses to
-    any date) and republishes those buckets alone, so a small batch costs a
+    any date, not to another NULL) and republishes those buckets alone, so a small batch costs a
     few buckets, not the whole table. The merge is idempotent, so a batch
     replayed after a failure converges to the same table. Size ``buckets``
     so that one bucket of the table fits one task comfortably.
@@ -230,7 +228,7 @@ def stream_customer_latest(
             current = (
                 warehouse.table("silver", table).where(F.col(CUSTOMER_BUCKET).isin(touched)).drop(CUSTOMER_BUCKET)
             )
-        merged = merge_latest_customers(current, keyed, as_of)
+        merged = merge_latest_customers(current, keyed, as_of, undated_replaces=False)
         warehouse.replace_partitions(
             "silver", table, merged.withColumn(CUSTOMER_BUCKET, customer_bucket(F.col("cst_id"), buckets)),
             CUSTOMER_BUCKET,
