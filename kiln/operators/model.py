@@ -32,17 +32,6 @@ class Source:
     case_sensitive: bool = False
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large; beyond the bound the join shuffles.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def _keyed(src: Source) -> DataFrame:
     return src.df.select(
         kf.match_key(src.key, src.case_sensitive).alias(_JOIN_KEY),
@@ -70,14 +59,13 @@ def lookup_attributes(
     on: str,
     lookup_key: str,
     columns: Mapping[str, str],
-    max_broadcast_rows: int = 100_000,
 ) -> DataFrame:
-    """Many-to-one lookup in a small reference table.
+    """Many-to-one lookup in a reference table.
 
-    The lookup side is broadcast when its size is proven small; a repeated
+    Spark broadcasts the lookup side if its measured size is small; a repeated
     lookup key multiplies rows.
     """
-    right = bounded_broadcast(_keyed(Source(lookup, lookup_key, columns)), max_broadcast_rows)
+    right = _keyed(Source(lookup, lookup_key, columns))
     return (
         df.withColumn(_JOIN_KEY, kf.match_key(on))
         .join(right, on=_JOIN_KEY, how="left")

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from kiln.operators import cleanse, keys, model
 from kiln.schemas import GOLD
 
-# Category lists are short reference tables; larger ones are joined by shuffle.
-CATEGORY_BROADCAST_ROWS = 100_000
 
 
 def _conform(df: DataFrame, table: str) -> DataFrame:
@@ -65,7 +63,6 @@ def products_unkeyed(prd: DataFrame, cat: DataFrame) -> DataFrame:
         on="cat_id",
         lookup_key="id",
         columns={"_cat": "cat", "_subcat": "subcat", "_maint": "maintenance"},
-        max_broadcast_rows=CATEGORY_BROADCAST_ROWS,
     )
     return cleanse.project_rename(
         current,

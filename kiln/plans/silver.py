@@ -61,8 +61,14 @@ def silver_crm_prd_info(df: DataFrame, as_of: dt.datetime = rules.DEFAULT_AS_OF)
         end="prd_end_dt",
         tie_break=["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line"],
     )
+    return cleansed_versions(ended, as_of)
+
+
+def cleansed_versions(df: DataFrame, as_of: dt.datetime = rules.DEFAULT_AS_OF) -> DataFrame:
+    """The row-wise part of the product cleansing, in one narrow pass: end dates
+    stay as delivered. Enough for checks that do not read them."""
     out = (
-        ended.transform(cleanse.split_composite_key, "prd_key", head="cat_id")
+        df.transform(cleanse.split_composite_key, "prd_key", head="cat_id")
         .transform(cleanse.fill_nulls, {"prd_cost": 0})
         .transform(cleanse.decode_codes, "prd_line", rules.PRODUCT_LINE)
         .transform(cleanse.timestamp_to_date, ["prd_start_dt"])

@@ -49,7 +49,7 @@ class Star:
     fact_sales: DataFrame | None = None
 
 
-def build_star(spark: SparkSession, source_dir: str, as_of: dt.datetime = AS_OF, with_fact: bool = True) -> Star:
+def build_star(spark: SparkSession, source_dir: str, as_of: dt.datetime = AS_OF) -> Star:
     """Cleanse the raw tables and build the keyed dimensions and the fact.
 
     The dimensions are frozen when their keys are assigned, and the fact is
@@ -60,8 +60,7 @@ def build_star(spark: SparkSession, source_dir: str, as_of: dt.datetime = AS_OF,
     star = Star(raw, s)
     star.dim_customers = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
     star.dim_products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
-    if with_fact:
-        star.fact_sales = gold.fact_sales(s["crm_sales_details"], star.dim_products, star.dim_customers)
+    star.fact_sales = gold.fact_sales(s["crm_sales_details"], star.dim_products, star.dim_customers)
     return star
 
 
@@ -113,26 +112,32 @@ def _table_counts(audit: loads.LoadAudit, spark: SparkSession, layer: str) -> Da
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh all six silver tables from the raw tables; rows per table."""
     wh = new_warehouse(spark, "load-silver")
-    audit = loads.load_silver(spark, read_all_raw(spark, source_dir), wh, AS_OF)
-    loads.write_audit(spark, wh, audit, "load_silver")
+    with loads.audited(spark, wh, "load_silver") as audit:
+        loads.load_silver(spark, read_all_raw(spark, source_dir), wh, AS_OF, audit=audit)
     return _table_counts(audit, spark, "silver")
 
 
 # Gold ----------------------------------------------------------------------
 
 
+def _customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension alone."""
+    return gold.dim_customers(*[_silver(spark, source_dir, n) for n in ("crm_cust_info", "erp_cust_az12", "erp_loc_a101")])
+
+
+def _products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension alone."""
+    return gold.dim_products(*[_silver(spark, source_dir, n) for n in ("crm_prd_info", "erp_px_cat_g1v2")])
+
+
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish the customer dimension."""
-    s = {n: _silver(spark, source_dir, n) for n in ("crm_cust_info", "erp_cust_az12", "erp_loc_a101")}
-    dim = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-    return _write_and_read(spark, "dim-customers", "gold", "dim_customers", dim)
+    return _write_and_read(spark, "dim-customers", "gold", "dim_customers", _customers(spark, source_dir))
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and publish the current-product dimension."""
-    s = {n: _silver(spark, source_dir, n) for n in ("crm_prd_info", "erp_px_cat_g1v2")}
-    dim = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
-    return _write_and_read(spark, "dim-products", "gold", "dim_products", dim)
+    """Build and publish the product dimension."""
+    return _write_and_read(spark, "dim-products", "gold", "dim_products", _products(spark, source_dir))
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,9 +150,9 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load silver, then materialise the three gold tables; rows per gold table."""
     wh = new_warehouse(spark, "build-gold")
-    audit = loads.load_silver(spark, read_all_raw(spark, source_dir), wh, AS_OF)
-    audit = loads.build_gold(spark, loads.silver_tables(wh), wh, audit)
-    loads.write_audit(spark, wh, audit, "build_gold")
+    with loads.audited(spark, wh, "build_gold") as audit:
+        loads.load_silver(spark, read_all_raw(spark, source_dir), wh, AS_OF, audit=audit)
+        loads.build_gold(spark, loads.silver_tables(wh), wh, audit)
     return _table_counts(audit, spark, "gold")
 
 
@@ -195,15 +200,15 @@ def check_cust_key_whitespace(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def check_prd_id_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_prd_id_primary_key(_silver(spark, source_dir, "crm_prd_info"))
+    return checks.check_prd_id_primary_key(silver.cleansed_versions(read_raw(spark, source_dir, "crm_prd_info"), AS_OF))
 
 
 def check_prd_nm_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_prd_nm_whitespace(_silver(spark, source_dir, "crm_prd_info"))
+    return checks.check_prd_nm_whitespace(silver.cleansed_versions(read_raw(spark, source_dir, "crm_prd_info"), AS_OF))
 
 
 def check_prd_cost_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_prd_cost_non_negative(_silver(spark, source_dir, "crm_prd_info"))
+    return checks.check_prd_cost_non_negative(silver.cleansed_versions(read_raw(spark, source_dir, "crm_prd_info"), AS_OF))
 
 
 def check_prd_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -231,11 +236,11 @@ def check_category_whitespace(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def check_customer_key_unique(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_customer_key_unique(build_star(spark, source_dir, with_fact=False).dim_customers)
+    return checks.check_customer_key_unique(_customers(spark, source_dir))
 
 
 def check_product_key_unique(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_product_key_unique(build_star(spark, source_dir, with_fact=False).dim_products)
+    return checks.check_product_key_unique(_products(spark, source_dir))
 
 
 def check_fact_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -244,11 +249,11 @@ def check_fact_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_customer_id_unique(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_customer_id_unique(build_star(spark, source_dir, with_fact=False).dim_customers)
+    return checks.check_customer_id_unique(_customers(spark, source_dir))
 
 
 def check_product_number_unique(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_product_number_unique(build_star(spark, source_dir, with_fact=False).dim_products)
+    return checks.check_product_number_unique(_products(spark, source_dir))
 
 
 def profile_silver_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -390,6 +395,16 @@ def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.product_cost_changes(read_raw(spark, source_dir, "crm_prd_info"))
 
 
+def late_arrivals_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late lines per order month, from the delivered sales lines."""
+    return analytics.late_arrivals_monthly(spark.read.parquet(table_path(source_dir, "sales_deliveries")))
+
+
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products classed A, B or C by their share of cleansed sales."""
+    return analytics.product_abc_classes(_silver(spark, source_dir, "crm_sales_details"))
+
+
 # Extract lines -------------------------------------------------------------
 
 
@@ -421,7 +436,9 @@ def extract_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stream_source(source_dir: str, name: str, schema) -> StreamSource:
-    return StreamSource(source_dir, schema, glob=f"{name}.parquet")
+    # A pattern that only the table itself matches, be it one file or a folder of
+    # part files: a stream lists the files below what its pattern finds.
+    return StreamSource(f"{table_path(source_dir, name)[:-1]}[t]", schema)
 
 
 def stream_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,12 +29,14 @@ version_history AS (
          g.cat AS category, g.subcat AS subcategory, p.prd_cost AS cost, p.prd_line AS product_line,
          p.prd_start_dt AS valid_from, p.prd_end_dt AS valid_to, p.prd_end_dt IS NULL AS is_current
   FROM silver_crm_prd_info p LEFT JOIN silver_erp_px_cat_g1v2 g ON upper(rtrim(p.cat_id, ' ')) = upper(rtrim(g.id, ' '))),
-lines AS (
-  SELECT s.sls_cust_id, s.sls_ord_num, s.sls_order_dt, s.sls_sales,
-         CAST(s.sls_sales AS BIGINT) - CAST(s.sls_quantity AS BIGINT) * v.cost AS margin
-  FROM silver_crm_sales_details s
+numbered AS (SELECT row_number() OVER () AS line_id, * FROM silver_crm_sales_details),
+matched AS (
+  SELECT s.*, CAST(s.sls_sales AS BIGINT) - CAST(s.sls_quantity AS BIGINT) * v.cost AS margin,
+         row_number() OVER (PARTITION BY s.line_id ORDER BY v.valid_from DESC NULLS LAST, v.product_id DESC NULLS LAST, v.cost DESC NULLS LAST) AS pick
+  FROM numbered s
   LEFT JOIN version_history v ON upper(rtrim(v.product_number, ' ')) = upper(rtrim(s.sls_prd_key, ' '))
-    AND v.valid_from <= s.sls_order_dt AND (v.valid_to IS NULL OR s.sls_order_dt <= v.valid_to))
+    AND v.valid_from <= s.sls_order_dt AND (v.valid_to IS NULL OR s.sls_order_dt <= v.valid_to)),
+lines AS (SELECT * FROM matched WHERE pick = 1)
 SELECT sls_cust_id AS customer_id, count(DISTINCT sls_ord_num) AS orders, count(*) AS lines,
        CAST(sum(sls_sales) AS BIGINT) AS sales_amount, CAST(sum(margin) AS BIGINT) AS margin,
        count(*) FILTER (WHERE margin IS NULL) AS lines_without_cost,

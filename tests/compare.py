@@ -17,6 +17,7 @@ PROJECT_TABLES = (
     "erp_loc_a101",
     "erp_px_cat_g1v2",
     "extract_lines",
+    "sales_deliveries",
 )
 
 
