@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.llm.arrays import SpanHasher, group_sums, text_buffers, text_slices
+from kiln.llm.arrays import SpanHasher, group_sums, text_slices
 from kiln.llm.columns import fresh
 
 OWN_FEATURES = 11
@@ -146,7 +146,9 @@ def fit_field(texts: pa.Array, labels: np.ndarray, rounds: int = 120, rate: floa
     if len(labels) == 0 or labels.min() == labels.max():
         share = (labels.sum() + 1) / (len(labels) + 2)
         return LineField(np.zeros(wide), np.zeros((2, 2)), 0.0, float(np.log(share / (1 - share))))
-    x, first, length = observations(*text_buffers(texts))
+    parts = [observations(data, offsets) for _, data, offsets in text_slices(texts)]
+    x, length = np.concatenate([p[0] for p in parts]), np.concatenate([p[2] for p in parts])
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[1]) for p in parts]))])
     chain = np.repeat(np.arange(len(labels)), np.diff(first))
     y = labels[chain].astype(np.float64)
     weight = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
