@@ -96,9 +96,9 @@ def grouped_running_totals(
     A plain window puts a whole group in one task, so a customer holding a
     large share of the rows would be one huge task. Here rows are
     range-partitioned on (group, order), frozen by one write, scanned per
-    (group, range) in parallel, and each range receives a carry (rows, sums
-    and last values of the group's earlier ranges) from a small table with
-    one row per (group, range).
+    (group, range) in parallel. A group that goes on in another range receives
+    a carry (rows, sums and last values of its earlier ranges); at most two
+    groups of a range do, so the carries are few and are broadcast.
     """
     spark = df.sparkSession
     following = following or {}
@@ -135,7 +135,6 @@ def grouped_running_totals(
         *[F.max_by(F.col(c), last_in_range).alias(f"_kiln_last_{o}") for o, c in previous.items()],
         *[F.min_by(F.col(c), last_in_range).alias(f"_kiln_first_{o}") for o, c in following.items()],
     )
-    # One row per (group, range): a hot group spans at most ``buckets`` rows.
     earlier = Window.partitionBy(group).orderBy(_BUCKET)
     before = earlier.rowsBetween(Window.unboundedPreceding, -1)
     carry = per_range.select(
@@ -146,17 +145,21 @@ def grouped_running_totals(
         *[F.lag(f"_kiln_last_{o}").over(earlier).alias(f"_kiln_cp_{o}") for o in previous],
         *[F.lead(f"_kiln_first_{o}").over(earlier).alias(f"_kiln_cf_{o}") for o in following],
         F.col("_kiln_n"),
-    )
+        F.count(F.lit(1)).over(Window.partitionBy(group)).alias("_kiln_ranges"),
+    ).where(F.col("_kiln_ranges") > 1)
     # NULL is a group of its own, so the carry joins null-safely.
     carry = carry.withColumnRenamed(group, "_kiln_cgroup").withColumnRenamed(_BUCKET, "_kiln_cbucket")
+    # Groups lie side by side in the ranges: at most two rows for each of ``buckets`` ranges.
     joined = local.join(
-        carry,
+        F.broadcast(carry),
         local[group].eqNullSafe(carry["_kiln_cgroup"]) & (local[_BUCKET] == carry["_kiln_cbucket"]),
+        "left",
     )
+    carried = lambda c: F.coalesce(F.col(c), F.lit(0))
     return joined.select(
         *cols,
-        (F.col("_kiln_lseq") + F.col("_kiln_cn")).alias(seq_name),
-        *[(F.col(f"_kiln_ls_{o}") + F.col(f"_kiln_cs_{o}")).alias(o) for o in sums],
+        (F.col("_kiln_lseq") + carried("_kiln_cn")).alias(seq_name),
+        *[(F.col(f"_kiln_ls_{o}") + carried(f"_kiln_cs_{o}")).alias(o) for o in sums],
         *[
             F.when(F.col("_kiln_lseq") == 1, F.col(f"_kiln_cp_{o}")).otherwise(F.col(f"_kiln_lp_{o}")).alias(o)
             for o in previous
