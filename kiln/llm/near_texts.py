@@ -27,7 +27,8 @@ from kiln.llm.columns import fresh
 from kiln.llm.components import components
 from kiln.sources.workspace import freeze
 
-BLOCK_TEXTS = 4096
+#: What a block of a large cluster holds at most, on average: texts, and bytes of their shingles.
+BLOCK_TEXTS, BLOCK_BYTES = 4096, 16 << 20
 
 
 def sketch(docs: DataFrame, key: str, text: str, words: int = 5, bands: int = 26, rows: int = 5) -> DataFrame:
@@ -94,7 +95,9 @@ def near_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", least
     members = held.select(F.explode("bands").alias("band"), "node")
     hubs = members.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     loose = components(members.join(hubs.select("band", "hub"), "band").select("node", "hub"))
-    sizes = loose.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    lengths = held.groupBy("node").agg(F.max(F.octet_length("grams")).alias("n_bytes"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_bytes") / BLOCK_BYTES))
+    sizes = loose.join(lengths, "node").groupBy("root").agg(blocks.cast("int").alias("blocks"))
     placed = loose.join(sizes, "root").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     texts = held.groupBy("node").agg(F.first("grams").alias("grams")).join(placed, "node")
     # A group holds two blocks (or one), so every two texts of a cluster meet.
