@@ -127,10 +127,13 @@ def near_duplicate_texts(docs: DataFrame) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay: of each class the row with the smallest key
-    (rows that repeat that key and its text stay once)."""
-    kept = near_classes(docs, key, text).where(F.col(key).eqNullSafe(F.col("class_id"))).select(F.col(key).alias("k_key")).distinct()
-    (turn,) = fresh(docs, "turn")
-    rows = docs.join(kept, F.col(key).eqNullSafe(F.col("k_key")), "left_semi")
-    again = Window.partitionBy(key).orderBy(F.xxhash64(text))
+    """The rows of ``docs`` that stay: of each class the row with the smallest key,
+    NULL last, and of rows with that key the one with the smallest text hash. Only
+    rows that repeat both key and text count as one row."""
+    row, turn = fresh(docs, "row", "turn")
+    own = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    classes = near_classes(docs.select(own.alias("row"), F.col(text).alias("text")), "row")
+    kept = classes.where(F.col("row").eqNullSafe(F.col("class_id"))).select(F.col("row").alias(row)).distinct()
+    rows = docs.withColumn(row, own).join(kept, row, "left_semi")
+    again = Window.partitionBy(row).orderBy(row)
     return rows.withColumn(turn, F.row_number().over(again)).where(F.col(turn) == 1).select(*docs.columns)

@@ -116,6 +116,15 @@ def test_near_copies_share_a_class(docs, odd_rows):
     assert sorted(kept) == sorted(set(lowest[top(x)] for x in range(len(bags))))
 
 
+def test_only_copies_go_whatever_their_ids(docs):
+    r = random.Random(8)
+    a, b, c, d, e = (prose(r, 60) for _ in range(5))
+    rows = [(None, a, "s"), (None, b, "s"), (None, b, "s"), (None, None, "s"), (None, "", "s"), (1, c, "s"), (1, d, "s"), (2, d, "s"), (2, e, "s"), (3, a, "s"), (4, "", "s"), (4, "", "s")]
+    kept = [(x.doc_id, x.text) for x in near_texts.without_near_copies(docs(rows)).collect()]
+    want = [(3, a), (None, b), (None, None), (None, ""), (1, c), (1, d), (2, e), (4, "")]
+    assert sorted(kept, key=str) == sorted(want, key=str)
+
+
 def test_secrets_match_plain_patterns_and_owners_decide(docs):
     live, copied = "Zx9-" + "q7Tr2Lm8Wc4" * 2, "Example-0123456789abcdEFGH"
     rows = [
