@@ -14,10 +14,14 @@ Strings left in one bucket are equal, and all but the earliest are repeats.
 
 Texts are dealt in chunks and anchors in buckets, both of bounded size whatever the
 table's size. Equal surroundings leave a chunk only once, so a passage that many
-documents share sends a row per chunk, not per document.
+documents share sends a row per chunk, not per document. At the edges of such a
+passage the surroundings differ in every document. An anchor that occurs too often
+for one sort is therefore split: each string around it goes by its own hash, once
+per chunk, to any bucket.
 
 Defined cases: a NULL text is empty; a NULL id comes before all others; rows with
-equal ids are documents of their own, in the order of their texts; texts shorter
+equal ids are documents of their own, in the order of their texts, and are numbered
+in that order first, so that they spread over all chunks; texts shorter
 than ``width`` stay whole; an empty table gives an empty result.
 """
 
@@ -32,10 +36,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.arrays import SLICE_BYTES, SpanHasher, ragged, run_hashes, text_buffers
+from kiln.sources.workspace import freeze
 
 GRAM = 40
 PLACE_BITS = np.uint64(24)
 CHUNK_BYTES = 12 << 20
+#: The bytes around one anchor, over all chunks, that are sorted in one place at most.
+ANCHOR_BYTES = SLICE_BYTES
 
 
 def window_slices(offsets: np.ndarray, width: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -120,12 +127,12 @@ def first_of(keys: np.ndarray, *order: np.ndarray) -> np.ndarray:
 
 
 class Chunk:
-    """The texts of one chunk in order of id and text."""
+    """The texts of one chunk in document order."""
 
     def __init__(self, table: pa.Table) -> None:
-        table = table.combine_chunks().sort_by([("id", "ascending"), ("text", "ascending")]) if table.num_rows else table
+        table = table.combine_chunks().sort_by("place") if table.num_rows else table
         self.ids = table["id"]
-        self.keys = self.ids.fill_null(np.iinfo(np.int64).min).to_numpy()
+        self.keys = table["place"].to_numpy()
         self.data, self.offsets = text_buffers(table["text"])
 
     def runs(self, width: int) -> tuple[np.ndarray, ...]:
@@ -138,6 +145,32 @@ class Chunk:
         return tuple(np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
 
 
+def joined_windows(owner: np.ndarray, offset: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(index of the first window, end of the last) of each run of windows that
+    follow each other in one owner."""
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (offset[1:] != offset[:-1] + 1)
+    lows = np.flatnonzero(new)
+    return lows, offset[np.append(lows[1:], len(owner))[: len(lows)] - 1] + width
+
+
+def lone_windows(chunk: Chunk, text: np.ndarray, start: np.ndarray, end: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All strings of some runs of a chunk, each on its own: the repeated ones as
+    (text, start, end), and of the others the hashes and (hash, id, text, start)."""
+    run = np.repeat(np.arange(len(text)), end - start - width + 1)
+    at, hashes = ragged(start, end - start - width + 1), np.zeros(len(run), np.uint64)
+    for low, high, _, _ in window_slices(chunk.offsets, width):
+        a, b = np.searchsorted(at, [low, high - width + 1])
+        if a < b:
+            hashes[a:b] = SpanHasher(chunk.data[low:high]).spans(at[a:b] - low, at[a:b] - low + width)
+    first, owner = first_of(hashes, at), text[run]
+    inner = at - chunk.offsets[owner]
+    lows, ends = joined_windows(owner[~first], inner[~first], width)
+    again = np.stack([owner[~first][lows], inner[~first][lows], ends], axis=1).astype(np.int64)
+    hashes, owner, inner = hashes[first], owner[first], inner[first]
+    return again, hashes, np.stack([hashes.view(np.int64), chunk.keys[owner], owner, inner], axis=1)
+
+
 def repeated_spans(meta: np.ndarray, data: np.ndarray, width: int) -> np.ndarray:
     """Of runs (id, chunk, text, start in text, bytes, anchor) with their bytes one
     after another, the repeated strings as (chunk, text, start, end)."""
@@ -165,20 +198,28 @@ def repeated_spans(meta: np.ndarray, data: np.ndarray, width: int) -> np.ndarray
             offset = places - np.repeat(at, windows) + start[run]
             again = ~first_of(bucket[places], key[run], text[run], offset)
             run, offset = run[again], offset[again]
-            if len(run):
-                fresh = np.concatenate([[True], (run[1:] != run[:-1]) | (offset[1:] != offset[:-1] + 1)])
-                lows = np.flatnonzero(fresh)
-                highs = np.append(lows[1:], len(run)) - 1
-                spans.append(np.stack([chunk[run[lows]], text[run[lows]], offset[lows], offset[highs] + width], axis=1))
+            lows, ends = joined_windows(run, offset, width)
+            spans.append(np.stack([chunk[run[lows]], text[run[lows]], offset[lows], ends], axis=1))
     return np.concatenate(spans)
 
 
+def in_order(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``place``, a number that differs for all rows and grows with id
+    and text: the id itself or, if ids repeat, a number from a distributed sort."""
+    placed = rows.withColumn("place", F.coalesce("id", F.lit(-(1 << 63))))
+    if placed.groupBy("place").count().where("count > 1").isEmpty():
+        return placed
+    ranges = rows.repartitionByRange("id", F.substring("text", 1, 200)).sortWithinPartitions("id", "text")
+    return freeze(ranges.withColumn("place", F.monotonically_increasing_id()), "ordered-texts")
+
+
 def find_repeats(docs: DataFrame, doc_id: str, text: str, width: int) -> tuple[DataFrame, DataFrame]:
     """(the texts in chunks, the repeated spans of each chunk)."""
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = buckets = size // CHUNK_BYTES + 1
-    rows = rows.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int"))
+    rows = in_order(rows).withColumn("chunk", F.pmod(F.xxhash64("place"), F.lit(chunks)).cast("int"))
+    often = ANCHOR_BYTES // (2 * width - GRAM)
 
     def by_bucket(hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         bucket = (hashes >> np.uint64(16)) % np.uint64(buckets)
@@ -188,15 +229,17 @@ def find_repeats(docs: DataFrame, doc_id: str, text: str, width: int) -> tuple[D
             yield i, order[ends[i] : ends[i + 1]]
 
     def list_anchors(table: pa.Table) -> pa.Table:
-        hashes = np.unique(Chunk(table).runs(width)[3])
-        out = [(i, table["chunk"][0].as_py(), hashes[at].tobytes()) for i, at in by_bucket(hashes)]
-        return pa.table({"bucket": pa.array([x[0] for x in out], pa.int32()), "chunk": pa.array([x[1] for x in out], pa.int32()), "hashes": pa.array([x[2] for x in out], pa.binary())})
+        hashes, counts = np.unique(Chunk(table).runs(width)[3], return_counts=True)
+        out = [(i, table["chunk"][0].as_py(), hashes[at].tobytes(), counts[at].astype(np.int32).tobytes()) for i, at in by_bucket(hashes)]
+        kinds = {"bucket": pa.int32(), "chunk": pa.int32(), "hashes": pa.binary(), "counts": pa.binary()}
+        return pa.table({name: pa.array([x[k] for x in out], kind) for k, (name, kind) in enumerate(kinds.items())})
 
     def shared_anchors(table: pa.Table) -> pa.Table:
         lists = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
-        values, counts = np.unique(np.concatenate(lists), return_counts=True)
-        values = values[counts > 1]
-        return pa.table({"chunk": table["chunk"], "shared": pa.array([np.intersect1d(x, values, assume_unique=True).tobytes() for x in lists], pa.binary())})
+        values, inverse, chunks_with = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+        total = np.bincount(inverse, np.concatenate([np.frombuffer(x, np.int32) for x in table["counts"].to_pylist()]), len(values))
+        parts = {"shared": values[chunks_with > 1], "common": values[total > often]}
+        return pa.table({"chunk": table["chunk"]} | {k: pa.array([np.intersect1d(x, v, assume_unique=True).tobytes() for x in lists], pa.binary()) for k, v in parts.items()})
 
     def surroundings(table: pa.Table, shared: pa.Table) -> pa.Table:
         out: list[tuple] = []
@@ -204,7 +247,7 @@ def find_repeats(docs: DataFrame, doc_id: str, text: str, width: int) -> tuple[D
             chunk, number = Chunk(table), table["chunk"][0].as_py()
             text, start, end, anchor = chunk.runs(width)
             values, inverse, counts = np.unique(anchor, return_inverse=True, return_counts=True)
-            elsewhere = np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(x, np.uint64) for x in shared["shared"].to_pylist()]])
+            elsewhere, common = (np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(x, np.uint64) for x in shared[c].to_pylist()]]) for c in ("shared", "common"))
             chosen = ((counts > 1) | np.isin(values, elsewhere))[inverse]
             text, start, end, anchor = (x[chosen] for x in (text, start, end, anchor))
             whole = np.zeros(len(text), np.uint64)
@@ -215,19 +258,32 @@ def find_repeats(docs: DataFrame, doc_id: str, text: str, width: int) -> tuple[D
             inner = start - chunk.offsets[text]
             again = np.stack([text, inner, inner + end - start], axis=1)[~first].astype(np.int64)
             if len(again):
-                out.append((number % buckets, number, again.tobytes(), None))
+                out.append((number % buckets, number, again.tobytes(), None, None))
             text, start, end, anchor, inner = (x[first] for x in (text, start, end, anchor, inner))
+            split = np.isin(anchor, common)
+            if split.any():
+                again, hashes, windows = lone_windows(chunk, text[split], start[split], end[split], width)
+                out.append((number % buckets, number, again.tobytes(), None, None))
+                out += [(i, number, None, None, windows[at].tobytes()) for i, at in by_bucket(hashes)]
+                text, start, end, anchor, inner = (x[~split] for x in (text, start, end, anchor, inner))
             meta = np.stack([chunk.keys[text], np.full(len(text), number), text, inner, end - start, anchor.view(np.int64)], axis=1)
             for i, at in by_bucket(anchor):
-                out.append((i, None, meta[at].tobytes(), chunk.data[ragged(start[at], (end - start)[at])].tobytes()))
-        columns = list(zip(*out)) or [[], [], [], []]
-        kinds = {"bucket": pa.int32(), "chunk": pa.int32(), "meta": pa.binary(), "data": pa.binary()}
+                out.append((i, None, meta[at].tobytes(), chunk.data[ragged(start[at], (end - start)[at])].tobytes(), None))
+        columns = list(zip(*out)) or [[]] * 5
+        kinds = {"bucket": pa.int32(), "chunk": pa.int32(), "meta": pa.binary(), "data": pa.binary(), "windows": pa.binary()}
         return pa.table({name: pa.array(list(c), kind) for (name, kind), c in zip(kinds.items(), columns)})
 
     def compare(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        out = [(r["chunk"], r["meta"]) for r in rows if r["data"] is None]
+        out = [(r["chunk"], r["meta"]) for r in rows if r["data"] is None and r["meta"] is not None]
         held = [r for r in rows if r["data"] is not None]
+        lone = [(r["chunk"], np.frombuffer(r["windows"], np.int64).reshape(-1, 4)) for r in rows if r["windows"] is not None]
+        if lone:
+            hashes, key, _, _ = np.concatenate([w for _, w in lone]).T
+            again = np.split(~first_of(hashes, key), np.cumsum([len(w) for _, w in lone])[:-1])
+            for (number, w), gone in zip(lone, again):
+                text, low = w[gone, 2:].T
+                out.append((number, np.stack([text, low, low + width], axis=1).tobytes()))
         if held:
             meta = np.concatenate([np.frombuffer(r["meta"], np.int64).reshape(-1, 6) for r in held])
             spans = repeated_spans(meta, np.concatenate([np.frombuffer(r["data"], np.uint8) for r in held]), width)
@@ -236,9 +292,9 @@ def find_repeats(docs: DataFrame, doc_id: str, text: str, width: int) -> tuple[D
             out += [(int(part[0, 0]), part[:, 1:].tobytes()) for part in np.split(spans, heads[1:]) if len(part)]
         return pa.table({"chunk": pa.array([x[0] for x in out], pa.int32()), "spans": pa.array([x[1] for x in out], pa.binary())})
 
-    listed = rows.groupBy("chunk").applyInArrow(list_anchors, "bucket int, chunk int, hashes binary")
-    shared = listed.groupBy("bucket").applyInArrow(shared_anchors, "chunk int, shared binary")
-    around = rows.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(surroundings, "bucket int, chunk int, meta binary, data binary")
+    listed = rows.groupBy("chunk").applyInArrow(list_anchors, "bucket int, chunk int, hashes binary, counts binary")
+    shared = listed.groupBy("bucket").applyInArrow(shared_anchors, "chunk int, shared binary, common binary")
+    around = rows.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(surroundings, "bucket int, chunk int, meta binary, data binary, windows binary")
     return rows, around.groupBy("bucket").applyInArrow(compare, "chunk int, spans binary")
 
 

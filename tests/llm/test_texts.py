@@ -67,10 +67,10 @@ def test_mix_meets_targets_and_takes_real_words(docs, odd_rows):
     assert all(r.text in texts[r.doc_id] for r in rows) and sum(size(r.text) for r in rows) == sum(taken.values())
 
 
-def test_repeated_strings_go_as_in_a_plain_search(docs, odd_rows):
-    rows = [r for r in odd_rows if r[0] != 205] + [(205, odd_rows[40][1][:150] + "!", "s3"), (300, "x" * 260, "s0")]
-    seen, want = set(), {}
-    for i, text, _ in sorted(rows, key=lambda r: r[0]):
+def without_repeats(rows):
+    """What a plain search over ``rows`` in document order removes, per row."""
+    seen, want = set(), []
+    for i, text, _ in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")):
         raw = (text or "").encode()
         gone = bytearray(len(raw))
         for at in range(len(raw) - 99):
@@ -78,9 +78,38 @@ def test_repeated_strings_go_as_in_a_plain_search(docs, odd_rows):
                 gone[at : at + 100] = b"\x01" * 100
             seen.add(raw[at : at + 100])
         kept = bytes(b for b, g in zip(raw, gone) if not g)
-        want[i] = (len(raw), sum(gone), len(re.findall(b"\x01+", bytes(gone))), hashlib.sha256(kept).hexdigest())
+        want.append((i, len(raw), sum(gone), len(re.findall(b"\x01+", bytes(gone))), hashlib.sha256(kept).hexdigest()))
+    return want
+
+
+def test_repeated_strings_go_as_in_a_plain_search(docs, odd_rows):
+    rows = [r for r in odd_rows if r[0] != 205] + [(205, odd_rows[40][1][:150] + "!", "s3"), (300, "x" * 260, "s0")]
     got = repeated_text.repeated_passages(docs(rows)).collect()
-    assert {r.doc_id: tuple(r)[1:] for r in got} == want and len(got) == len(rows)
+    assert sorted(map(tuple, got)) == without_repeats(rows)
+
+
+@pytest.mark.parametrize("named", [True, False])
+def test_a_passage_in_many_documents_is_never_sorted_in_one_place(docs, monkeypatch, named):
+    r = random.Random(9)
+    passage, sort = prose(r, 40), repeated_text.repeated_spans
+    rows = [(i if named or i % 3 == 0 else None, f"{prose(r, 12)} {passage} {prose(r, r.randrange(20))}", "s") for i in range(300)]
+    monkeypatch.setattr(repeated_text, "CHUNK_BYTES", 20_000)
+    monkeypatch.setattr(repeated_text, "ANCHOR_BYTES", 6_000, raising=False)
+
+    def bounded(meta, data, width):
+        _, group = np.unique(meta[:, 5], return_inverse=True)
+        assert np.bincount(group, meta[:, 4]).max() <= 6_000
+        return sort(meta, data, width)
+
+    def even(table):
+        assert table.num_rows <= 100
+        return chunk(table)
+
+    chunk = repeated_text.Chunk
+    monkeypatch.setattr(repeated_text, "repeated_spans", bounded)
+    monkeypatch.setattr(repeated_text, "Chunk", even)
+    got = map(tuple, repeated_text.repeated_passages(docs(rows)).collect())
+    assert sorted(got, key=str) == sorted(without_repeats(rows), key=str)
 
 
 def test_buckets_are_those_of_equal_strings():
