@@ -7,7 +7,8 @@ checkpoints into the bit stream, and the stream.
 
 Defined cases: a NULL text is empty, an empty text has the end id only; a NULL
 document id comes first; rows with equal ids stand side by side, ordered by text
-hash; an empty table gives no files and no rows.
+hash; the literal text of an added token, such as an end mark, gives that token's id;
+an empty table gives no files and no rows.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import json
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,22 @@ def byte_level_cuts(data: np.ndarray) -> np.ndarray:
     return (space & solid) | lone_end | (MARK[data] & (PLAIN[before] | accented))
 
 
+def whole_tokens(cuts: Callable[[np.ndarray], np.ndarray], tokens: list[bytes]) -> Callable[[np.ndarray], np.ndarray]:
+    """``cuts`` without those inside one of ``tokens``, which the tokenizer finds
+    in the text before it splits the rest."""
+
+    def outside(data: np.ndarray) -> np.ndarray:
+        cut, raw = cuts(data), data.tobytes()
+        for token in tokens:
+            at = raw.find(token)
+            while at >= 0:
+                cut[at + 1 : at + len(token)] = False
+                at = raw.find(token, at + 1)
+        return cut
+
+    return outside
+
+
 _encoders: dict[int, WordEncoder] = {}
 
 
@@ -63,11 +80,13 @@ def encoder(tokenizer_json: str) -> WordEncoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
         spec = json.loads(tokenizer_json)
         split = spec.get("pre_tokenizer") or {}
         usual = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not spec.get("normalizer")
-        cuts = byte_level_cuts if usual else (lambda data: np.zeros(len(data), bool))
+        added = spec.get("added_tokens") or []
+        # Added tokens of these kinds depend on the text around them.
+        usual = usual and not any(t.get(k) for t in added for k in ("lstrip", "rstrip", "single_word"))
+        cuts = whole_tokens(byte_level_cuts, [t["content"].encode() for t in added if t["content"]]) if usual else (lambda data: np.zeros(len(data), bool))
         _encoders.clear()
         _encoders[key] = WordEncoder(cuts, lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
     return _encoders[key]

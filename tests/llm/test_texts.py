@@ -207,11 +207,14 @@ def test_token_files_hold_the_ids_of_the_library(docs, odd_rows, tokenizers):
 
     path = f"{tokenizers}/byte_bpe_50k.json"
     library, start, want = Tokenizer.from_file(path), 0, []
-    for i, text, _ in sorted(odd_rows, key=lambda r: r[0]):
+    end = "<|endoftext|>"
+    marked = [f"end of text{end} next", f"a  {end}  b\n{end}\nc{end}{end}'s <|endof{end}text|>", end]
+    rows = odd_rows + [(400 + i, text, "s0") for i, text in enumerate(marked)]
+    for i, text, _ in sorted(rows, key=lambda r: r[0]):
         ids = library.encode(text or "", add_special_tokens=False).ids + [0]
         want.append((i, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
-    assert sorted(map(tuple, token_files.store_token_ids(docs(odd_rows), path).collect())) == want
+    assert sorted(map(tuple, token_files.store_token_ids(docs(rows), path).collect())) == want
 
 
 def test_codes_are_short_and_decodable():
