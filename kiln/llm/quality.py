@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -178,13 +178,19 @@ def fit_field(texts: pa.Array, labels: np.ndarray, rounds: int = 120, rate: floa
 
 
 def train_quality(labelled: DataFrame, text: str = "text", label: str = "label", max_rows: int = 3000, max_chars: int = 20_000_000) -> LineField:
-    """Fit on at most ``max_rows`` labelled rows, those with the smallest text
-    hashes, of which the first ``max_chars`` characters' worth of rows reach
-    the driver; rows without a label or text are no examples."""
+    """Fit on distinct labelled texts, those with the smallest hashes: of each of the
+    two labels at most half of ``max_rows`` texts and half of ``max_chars``
+    characters. The text that goes beyond these characters gives its beginning, and
+    later ones are left out. Rows without a label or text are no examples."""
     rows = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
         F.col(text).alias("t"), F.col(label).cast("int").alias("y"), F.xxhash64(text).alias("h")
     )
-    sample = rows.where(F.length("t") <= max_chars // max_rows * 10).orderBy("h", "t", "y").limit(max_rows).toArrow()
+    turn = Window.partitionBy("y").orderBy("h")
+    texts = rows.select("y", "h", F.length("t").alias("n")).distinct().withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= max_rows // 2)
+    before = F.coalesce(F.sum("n").over(turn.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    chosen = texts.select("y", "h", (max_chars // 2 - before).alias("room")).where("room > 0")
+    sample = rows.join(F.broadcast(chosen), ["y", "h"]).select("y", "h", F.left("t", F.col("room").cast("int")).alias("t")).dropDuplicates(["y", "h"])
+    sample = sample.toArrow().sort_by([("h", "ascending"), ("y", "ascending")])
     return fit_field(sample["t"].combine_chunks(), sample["y"].to_numpy())
 
 

@@ -190,6 +190,18 @@ def test_quality_learns_from_lines_of_labelled_texts(spark, docs):
     assert sum(got[i].predicted == int(i % 3 > 0) for i in held) >= 0.95 * len(held)
 
 
+def test_long_and_repeated_texts_leave_examples_of_both_labels(spark):
+    r = random.Random(4)
+    good, bad = lambda n: "\n".join(prose(r, 12) for _ in range(n)), lambda n: "\n".join("STONE!! " * 9 + str(r.random()) for _ in range(n))
+    table = lambda rows: spark.createDataFrame(rows, "text string, label int")
+    long = [(good(1000), 1) for _ in range(4)] + [(bad(1000), 0) for _ in range(4)]
+    copies = [(text, 0) for text in [bad(3) for _ in range(40)] for _ in range(40)] + [(good(3), 1) for _ in range(5)]
+    for rows, limits in ((long, {}), (long, {"max_chars": 50_000}), (copies, {"max_rows": 12})):
+        field = quality.train_quality(table(rows), **limits)
+        scores = [field.score(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]))[0] for t in (good(3), bad(3))]
+        assert scores[0] > 0.5 > scores[1]
+
+
 def test_line_marginals_equal_those_summed_over_all_labelings():
     r = np.random.default_rng(1)
     scores, links, first = r.normal(size=7), np.exp(r.normal(size=(2, 2))), np.array([0, 4, 7])
