@@ -10,13 +10,14 @@ Equal vectors of one label are one node with a count, so a large pile of copies
 one row. Long lists are dealt in blocks whose pairs are groups of their own.
 
 Defined cases: vectors without a label or without a direction (NULL, zero, NULL or
-non-finite components) link with nothing, nor do vectors of different lengths; rows
+non-finite components) link with nothing, nor do vectors of different lengths with each other; rows
 with equal ids are separate vectors; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm.components import components
 from kiln.llm.vector_search import cosines
-from kiln.llm.vectors import common_length, matrix, sample, unit, usable
+from kiln.llm.vectors import lengths, matrix, sample, unit, usable
 from kiln.sources.workspace import freeze
 
 LIST_BLOCK = 2048
@@ -64,8 +65,15 @@ def near_links(
     ``share`` of them."""
     rows = vectors.select(F.col(vec_id).alias("id"), F.col(vector).alias("v"), F.col(label).alias("label"))
     linkable = usable("v") & F.col("label").isNotNull()
-    wide = common_length(rows.where(linkable), "v")
-    rows = rows.withColumn("node", F.when(linkable & (F.size("v") == wide), F.xxhash64("label", "v")))
+    rows = rows.withColumn("node", F.when(linkable, F.xxhash64("label", "v")))
+    first, *others = lengths(rows.where(linkable), "v")
+    # Rows that link with nothing go along with the first length.
+    parts = [rows.where(F.col("node").isNull() | (F.size("v") == first)), *[rows.where(F.col("node").isNotNull() & (F.size("v") == n)) for n in others]]
+    return reduce(DataFrame.union, [link_length(part, least, vec_id, n_pivots, described_by, share, seed) for part in parts])
+
+
+def link_length(rows: DataFrame, least: float, vec_id: str, n_pivots: int, described_by: int, share: int, seed: int) -> DataFrame:
+    """``near_links`` for rows (id, v, label, node) whose vectors with a node have one length."""
     held = rows.where("node is not null")
     nodes = held.groupBy("node").agg(F.first("label").alias("label"), F.first("v").alias("v"), F.count("*").alias("copies"))
     known = sample(held, "v", 10 * n_pivots)

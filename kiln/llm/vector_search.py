@@ -7,21 +7,22 @@ and a candidate is abandoned as soon as a test says that it is almost surely far
 than the k-th best so far. Candidates that survive all blocks get their exact cosine.
 
 Defined cases: vectors without a direction (NULL, zero, NULL or non-finite components)
-or of another length than most take no part, neither as queries nor as candidates;
-ties go to the smaller id; an empty table gives an empty result; a list that holds a
+take no part, neither as queries nor as candidates; vectors of each length are
+searched on their own; ties go to the smaller id; an empty table gives an empty result; a list that holds a
 large share of all vectors is dealt in blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.vectors import common_length, matrix, sample, unit, usable
+from kiln.llm.vectors import lengths, matrix, sample, unit, usable
 
 COLUMNS = 16
 LIST_BLOCK = 8192
@@ -81,8 +82,12 @@ def nearest(
     marks, against all other rows: query_id, rank, vec_id, score. Each query visits
     the share ``probe`` of all lists."""
     rows = vectors.where(usable(vector)).select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("v"), F.coalesce(is_query, F.lit(False)).alias("q"))
-    wide = common_length(rows, "v")
-    rows = rows.where(F.size("v") == wide)
+    found = [search_length(rows.where(F.size("v") == wide), wide, k, sample_rows, probe, doubt, seed) for wide in lengths(rows, "v")]
+    return reduce(DataFrame.union, found)
+
+
+def search_length(rows: DataFrame, wide: int, k: int, sample_rows: int, probe: float, doubt: float, seed: int) -> DataFrame:
+    """``nearest`` for rows (id, v, q) whose vectors all have ``wide`` components."""
     known = sample(rows, "v", sample_rows)
     n = rows.count()
     centres = centroids(known, min(1024, max(1, int(np.sqrt(n) / 2)))) if n else np.zeros((1, 1))

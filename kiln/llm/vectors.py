@@ -33,7 +33,6 @@ def sample(vectors: DataFrame, vector: str, rows: int) -> np.ndarray:
     return matrix(vectors.select(vector).orderBy(F.xxhash64(vector)).limit(rows).toArrow()[vector])
 
 
-def common_length(vectors: DataFrame, vector: str) -> int:
-    """The most frequent number of components (0 for an empty table)."""
-    top = vectors.groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return top["n"] if top else 0
+def lengths(vectors: DataFrame, vector: str) -> list[int]:
+    """The numbers of components that occur (0 alone for an empty table)."""
+    return sorted(r["n"] for r in vectors.select(F.size(vector).alias("n")).distinct().collect()) or [0]

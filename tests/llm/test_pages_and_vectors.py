@@ -80,6 +80,18 @@ def test_near_vectors_link_within_labels(vectors):
     assert {got[2000 + i].component_id for i in range(60)} == {7} and got[4000].n_links == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    r = np.random.default_rng(2)
+    rows = [(i, r.normal(size=32).tolist(), 1) for i in range(12)]
+    rows += [(100 + i, r.normal(size=8).tolist(), 1) for i in range(4)]
+    rows += [(200 + i, rows[12 + i][1], 1) for i in range(3)] + [(300, None, 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    links = {x.vec_id: (x.n_links, x.component_id) for x in near_vectors.near_duplicate_vectors(table).collect()}
+    assert len(links) == len(rows) and all(links[200 + i] == links[100 + i] == (1, 100 + i) for i in range(3)) and links[300] == (0, 300)
+    best = {x.query_id: x.vec_id for x in vector_search.nearest_vectors(table).collect() if x.rank == 1}
+    assert set(best) == {0, 100, 200} and best[0] < 100 and (best[100], best[200]) == (200, 100)
+
+
 @pytest.mark.parametrize("operator", [vector_search.nearest_vectors, near_vectors.near_duplicate_vectors])
 def test_an_empty_table_gives_an_empty_result(spark, operator):
     assert operator(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
