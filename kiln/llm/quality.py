@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,23 +177,36 @@ def fit_field(texts: pa.Array, labels: np.ndarray, rounds: int = 120, rate: floa
     return LineField(theta, links, slope, shift)
 
 
-def train_quality(labelled: DataFrame, text: str = "text", label: str = "label", max_rows: int = 3000, max_chars: int = 20_000_000) -> LineField:
+def fit_sample(texts: DataFrame, known: DataFrame, text: str = "text", max_rows: int = 3000, max_chars: int = 20_000_000) -> LineField:
     """Fit on distinct labelled texts, those with the smallest hashes: of each of the
     two labels at most half of ``max_rows`` texts and half of ``max_chars``
     characters. The text that goes beyond these characters gives its beginning, and
-    later ones are left out. Rows without a label or text are no examples."""
-    rows = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(text).alias("t"), F.col(label).cast("int").alias("y"), F.xxhash64(text).alias("h")
-    )
+    later ones are left out. ``known`` has the label ``y``, the hash ``h`` and the length
+    ``n`` of each labelled text. The sample is chosen from it alone; only then are the
+    few chosen texts looked up in ``texts``."""
     turn = Window.partitionBy("y").orderBy("h")
-    texts = rows.select("y", "h", F.length("t").alias("n")).distinct().withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= max_rows // 2)
+    known = known.where("y IS NOT NULL AND h IS NOT NULL AND n IS NOT NULL")
+    first = known.select("y", "h", "n").distinct().withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= max_rows // 2)
     before = F.coalesce(F.sum("n").over(turn.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    chosen = texts.select("y", "h", (max_chars // 2 - before).alias("room")).where("room > 0")
-    sample = rows.join(F.broadcast(chosen), ["y", "h"]).select("y", "h", F.left("t", F.col("room").cast("int")).alias("t")).dropDuplicates(["y", "h"])
+    chosen = first.select("y", "h", (max_chars // 2 - before).alias("room")).where("room > 0")
+    rows = texts.select(F.col(text).alias("t"), F.xxhash64(text).alias("h"))
+    # At most ``max_rows`` rows of three numbers.
+    sample = rows.join(F.broadcast(chosen), "h").select("y", "h", F.left("t", F.col("room").cast("int")).alias("t")).dropDuplicates(["y", "h"])
     sample = sample.toArrow().sort_by([("h", "ascending"), ("y", "ascending")])
     return fit_field(sample["t"].combine_chunks(), sample["y"].to_numpy())
 
 
+def _known(docs: DataFrame, text: str, *columns: str | Column) -> DataFrame:
+    return docs.where(F.col(text).isNotNull()).select(*columns, F.xxhash64(text).alias("h"), F.length(text).alias("n"))
+
+
+def train_quality(labelled: DataFrame, text: str = "text", label: str = "label", **limits: int) -> LineField:
+    """Fit on a table of texts with their labels (see ``fit_sample``). Rows without a
+    label or text are no examples."""
+    labelled = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
+    return fit_sample(labelled, _known(labelled, text, F.col(label).cast("int").alias("y")), text, **limits)
+
+
 def score_quality(docs: DataFrame, field: LineField, text: str = "text", into: str = "score") -> DataFrame:
     """``docs`` with the score of each whole text in column ``into`` (which
     replaces a column of that name)."""
@@ -209,18 +222,21 @@ def score_quality(docs: DataFrame, field: LineField, text: str = "text", into: s
     return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField(into, T.DoubleType())]))
 
 
+def _learnt(docs: DataFrame, labels: DataFrame) -> LineField:
+    """Fitted on the documents that have a label; their texts take no part in the join."""
+    known = _known(docs, "text", "doc_id").join(labels.select("doc_id", F.col("quality").cast("int").alias("y")), "doc_id")
+    return fit_sample(docs, known)
+
+
 def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: score and prediction, learnt from the labelled
     documents outside the held-out third (crc32 of the id, modulo 3, is 1)."""
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    known = docs.select("doc_id", "text").where(~held).join(labels.select("doc_id", "quality"), "doc_id")
-    field = train_quality(known, label="quality")
-    scored = score_quality(docs.select("doc_id", "text"), field)
+    scored = score_quality(docs.select("doc_id", "text"), _learnt(docs.where(~held), labels))
     return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents scored ``least`` or more, with their own columns."""
     (into,) = fresh(docs, "quality_score")
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
-    return score_quality(docs, train_quality(known, label="quality"), into=into).where(F.col(into) >= least).select(*docs.columns)
+    return score_quality(docs, _learnt(docs, labels), into=into).where(F.col(into) >= least).select(*docs.columns)
