@@ -14,9 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+#: Texts that are worked on together where their arrays are many times as large.
+TEXT_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+#: Powers that stay with the Python worker; longer tables are made for one text and dropped.
+KEPT_POWERS = SLICE_BYTES + (1 << 12)
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -36,7 +40,7 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, limit: int = TEXT_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of consecutive rows holding about ``limit``
     bytes; a longer text is a slice of its own."""
     data, offsets = text_buffers(column)
@@ -59,9 +63,11 @@ def mix64(x: np.ndarray) -> np.ndarray:
 def _power_table(name: str, base: np.uint64, n: int) -> np.ndarray:
     table = _powers.get(name)
     if table is None or len(table) < n:
-        steps = np.full(max(n, 1 << 16), base, np.uint64)
-        steps[0] = 1
-        table = _powers[name] = np.multiply.accumulate(steps)
+        table = np.full(max(n, 1 << 16), base, np.uint64)
+        table[0] = 1
+        np.multiply.accumulate(table, out=table)
+        if n <= KEPT_POWERS:
+            _powers[name] = table
     return table[:n]
 
 
@@ -93,6 +99,12 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total, dtype=np.int64) + np.repeat(np.asarray(starts, np.int64) - (ends - lengths), lengths)
 
 
+def spans_array(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Consecutive spans of ``data``, cut at ``offsets``, as an Arrow array that shares its bytes."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def group_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between consecutive ``bounds``."""
     sums = np.zeros(len(values) + 1, np.uint64 if values.dtype == np.uint64 else np.result_type(values.dtype, np.int64))

@@ -3,7 +3,8 @@
 Texts repeat their words, and a tokenizer treats a word alike wherever it stands.
 ``WordEncoder`` cuts whole batches of texts at places where no token can cross,
 has each new word encoded once, and puts the ids of all words together. Known
-words stay with the Python worker; at ``limit`` words the memory starts anew.
+words stay with the Python worker, as they are and not as hashes, so that no word
+gets another one's ids; at about ``limit`` bytes the memory starts anew.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from kiln.llm.arrays import SpanHasher, ragged
+from kiln.llm.arrays import ragged, spans_array
 
 ASCII_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -28,17 +29,18 @@ class WordEncoder:
     """``cuts`` marks the bytes where a word starts; ``encode`` gives the ids of
     each of a list of words."""
 
-    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], list], limit: int = 1_500_000) -> None:
+    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], list], limit: int = 64 << 20) -> None:
         self.cuts, self.encode, self.limit = cuts, encode, limit
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known: dict[bytes, int] = {}
+        self.size = 0
         self.ids, self.used = np.zeros(1 << 16, np.int32), 0
         self.starts, self.lengths = np.zeros(1 << 12, np.int64), np.zeros(1 << 12, np.int32)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        found = self.encode(words)
+    def _learn(self, words: list[bytes]) -> None:
+        found = self.encode([w.decode() for w in words])
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         n, total = len(self.known), int(lengths.sum())
         while self.used + total > len(self.ids):
@@ -51,7 +53,7 @@ class WordEncoder:
         self.starts[n : n + len(found)] = self.used + np.cumsum(lengths) - lengths
         self.lengths[n : n + len(found)] = lengths
         self.used += total
-        self.known.update(zip(hashes, range(n, n + len(found))))
+        self.known.update(zip(words, range(n, n + len(found))))
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, number of ids of each text)."""
@@ -60,17 +62,18 @@ class WordEncoder:
         cut = self.cuts(data)
         cut[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(cut)
-        ends = np.append(starts[1:], len(data))
-        words, first, word = np.unique(SpanHasher(data).spans(starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) + len(words) > self.limit:
+        coded = spans_array(data, np.append(starts, len(data))).dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        # A word and its ids take about 150 bytes besides its letters.
+        weight = lambda words: sum(map(len, words)) + 150 * len(words)
+        new = [w for w in words if w not in self.known]
+        if self.size + weight(new) > self.limit:
             self.clear()
-        words = words.tolist()
-        new = [i for i, h in enumerate(words) if h not in self.known]
+            new = words
         if new:
-            raw = data.tobytes()
-            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
-            self._learn([words[i] for i in new], [raw[a:b].decode() for a, b in spans])
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[word]
+            self.size += weight(new)
+            self._learn(new)
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
         lengths = self.lengths[at].astype(np.int64)
         total = np.concatenate([[0], np.cumsum(lengths)])
         bounds = total[np.searchsorted(starts, offsets)]

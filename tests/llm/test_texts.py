@@ -7,6 +7,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -154,6 +155,9 @@ def test_only_copies_go_whatever_their_ids(docs):
     assert sorted(kept, key=str) == sorted(want, key=str)
 
 
+ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
+
 def test_secrets_match_plain_patterns_and_owners_decide(docs):
     live, copied = "Zx9-" + "q7Tr2Lm8Wc4" * 2, "Example-0123456789abcdEFGH"
     rows = [
@@ -163,7 +167,7 @@ def test_secrets_match_plain_patterns_and_owners_decide(docs):
     ]
     want = {}
     for i, text, _ in rows:
-        spans = [(m.start(), 0, "assign", m.end()) for m in re.finditer(secrets.PATTERNS[0].regex, text or "") if len(m[2]) >= 6]
+        spans = [(m.start(), 0, "assign", m.end()) for m in re.finditer(ASSIGN, text or "") if len(m[2]) >= 6]
         spans += [(m.start(), 1, "access", m.end()) for m in re.finditer(r"AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 20]
         spans += [(m.start(), 2, "hex", m.end()) for m in re.finditer(r"[0-9a-f]+", text or "") if len(m[0]) >= 24]
         want[i] = ",".join(f"{k}:{a}:{b}" for a, _, k, b in sorted(spans))
@@ -177,6 +181,20 @@ def test_secrets_match_plain_patterns_and_owners_decide(docs):
     assert masked[1].startswith('[SECRET]" and é secret: x, ')
 
 
+def test_a_text_full_of_secrets_takes_time_in_step_with_them(spark):
+    r = random.Random(11)
+    hexes = ["".join(r.choice("0123456789abcdef") for _ in range(32)) for _ in range(40_000)]
+    text = "é ".join(hexes)
+    table = spark.createDataFrame([(1, text, "a", "x", "y")], "doc_id long, text string, source string, s_hash string, secret_spans string")
+    began = time.perf_counter()
+    got = secrets.secret_spans(table).first()
+    masked = secrets.mask_secrets(table).first()
+    assert time.perf_counter() - began < 60
+    want = ",".join(f"hex:{34 * i}:{34 * i + 32}" for i in range(len(hexes)))
+    assert got.n_hex == len(hexes) and got.base_sha256 == hashlib.sha256(want.encode()).hexdigest()
+    assert masked.text == "é ".join(["[SECRET]"] * len(hexes)) and masked.s_hash == "x" and masked.secret_spans == "y"
+
+
 def test_quality_learns_from_lines_of_labelled_texts(spark, docs):
     r = random.Random(3)
     good = lambda: "\n".join(prose(r, 12) for _ in range(r.randrange(1, 6)))
@@ -229,6 +247,26 @@ def test_token_files_hold_the_ids_of_the_library(docs, odd_rows, tokenizers):
     assert sorted(map(tuple, token_files.store_token_ids(docs(rows), path).collect())) == want
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_words_with_equal_hashes_keep_their_own_ids(docs, tokenizers, name):
+    """Words whose letters follow the Thue-Morse sequence and its mirror have equal polynomial hashes."""
+    signs = [bin(i).count("1") % 2 for i in range(1024)]
+    rows = [(i, "x " + "".join("ab"[s ^ i] for s in signs), "s") for i in range(2)]
+    path = f"{tokenizers}/{name}"
+    if name.endswith("json"):
+        from tokenizers import Tokenizer
+
+        want = [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids + [0] for _, t, _ in rows]
+        got = [r.ids_crc32 for r in token_files.store_token_ids(docs(rows), path).sort("doc_id").collect()]
+        assert got == [zlib.crc32(np.array(ids, "<u4").tobytes()) for ids in want]
+    else:
+        import sentencepiece
+
+        library = sentencepiece.SentencePieceProcessor(model_file=path)
+        got = sentence_pieces.encode_texts(docs(rows), sentence_pieces.model_file(path)).sort("doc_id").collect()
+        assert [r.piece_ids for r in got] == [library.encode(t) for _, t, _ in rows]
+
+
 def test_codes_are_short_and_decodable():
     r = np.random.default_rng(2)
     for ids in (np.minimum(r.geometric(0.02, 5000), 700), np.zeros(300, int), np.array([5]), np.zeros(0, int)):
