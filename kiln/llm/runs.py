@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kiln.llm import mixing, near_texts, near_vectors, quality, repeated_text, secrets, sentence_pieces, token_files, vector_search, warc
+from kiln.llm import lexical_search, mixing, near_texts, near_vectors, quality, repeated_text, secrets, sentence_pieces, token_files, vector_search, warc
 from kiln.sources.tables import table_path
 
 
@@ -28,3 +28,4 @@ document_quality = _job(quality.document_quality, "documents", "labels")
 piece_round_trip = _job(sentence_pieces.piece_round_trip, "documents")
 archive_pages = _job(warc.archive_pages, "pages")
 secret_spans = _job(secrets.secret_spans, "documents")
+ranked_documents = _job(lexical_search.ranked_search, "documents", "benchmark")
