@@ -23,6 +23,7 @@ from kiln.plans import checks, gold, silver
 from kiln.schemas import BRONZE, GOLD, schema
 from kiln.sources import csv
 from kiln.sources.warehouse import TextTooLong, Warehouse, Written, over_limit_flag
+from kiln.sources.workspace import temporary
 
 AUDIT_SCHEMA = schema(
     "layer string, table_name string, row_count bigint, seconds double, status string, error string"
@@ -69,7 +70,8 @@ def _run_step(
 ) -> Written:
     started = time.perf_counter()
     try:
-        w = step()
+        with temporary(SparkSession.active()):
+            w = step()
     except Exception as exc:
         audit.failed(layer, table, time.perf_counter() - started, exc)
         raise LoadFailed(f"{layer}.{table} failed: {exc}", audit) from exc

@@ -5,11 +5,13 @@ folder and only then points the catalog table ``<layer>.<name>`` at it. A
 failed write therefore leaves the previous version readable and complete,
 and a rerun replaces contents instead of appending. Readers that resolve
 the name see either the old or the new version, never a partial one.
-Old version folders are left in place; retention is the operator's choice.
+Old version folders are left in place; ``drop_old_versions`` removes those that this
+run has written and names the others.
 
-Each publication also leaves a small record beside the versions. A session whose
-catalog does not know a table finds it by the latest record, so a warehouse lives
-as long as its folder, whatever catalog the session has.
+Each publication also leaves a small record beside the versions. Whoever opens a table
+looks at the latest record and brings the catalog in line with it, so that every
+session sees the latest contents, and a warehouse lives as long as its folder,
+whatever catalog a session has.
 """
 
 from __future__ import annotations
@@ -23,7 +25,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kiln.sources.workspace import remove
+
 LAYERS = ("bronze", "silver", "gold")
+#: Table property naming the publication record that a catalog entry stands for.
+RECORD = "kiln.record"
+#: Version folders written by this process.
+_own_versions: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -102,32 +110,53 @@ class Warehouse:
         out.close()
         fs.rename(hidden, shown)
 
-    def recorded(self, layer: str, name: str) -> dict | None:
-        """The latest publication record of a table, if there is one."""
+    def latest_record(self, layer: str, name: str) -> str | None:
+        """The name of a table's latest publication record."""
         fs, folder = self._records(layer, name)
         if not fs.exists(folder):
             return None
-        files = sorted(str(f.getPath().getName()) for f in fs.listStatus(folder))
-        files = [f for f in files if not f.startswith(".")]
-        if not files:
+        files = (str(f.getPath().getName()) for f in fs.listStatus(folder))
+        return max((f for f in files if not f.startswith(".")), default=None)
+
+    def recorded(self, layer: str, name: str) -> dict | None:
+        """The latest publication record of a table, if there is one."""
+        latest = self.latest_record(layer, name)
+        if latest is None:
             return None
-        stream = fs.open(self.spark._jvm.org.apache.hadoop.fs.Path(folder, files[-1]))
+        fs, folder = self._records(layer, name)
+        stream = fs.open(self.spark._jvm.org.apache.hadoop.fs.Path(folder, latest))
         text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         stream.close()
         return json.loads(text)
 
+    def _known_record(self, layer: str, name: str) -> str | None:
+        """The record that the catalog's table stands for; None if it has no such table."""
+        if not self.spark.catalog.tableExists(f"{self.namespace(layer)}.{name}"):
+            return None
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, name)}").collect()
+        return next((r[1] for r in rows if r[0] == RECORD), "")
+
     def attach(self, layer: str, name: str) -> bool:
-        """Give the session's catalog a table that an earlier session published;
-        False if there is none."""
-        if self.spark.catalog.tableExists(f"{self.namespace(layer)}.{name}"):
-            return True
-        known = self.recorded(layer, name)
-        if known is None:
-            return False
+        """Bring the session's catalog in line with the latest publication of a table,
+        whichever session made it; False if there is no such table."""
+        latest, mine = self.latest_record(layer, name), self._known_record(layer, name)
+        if latest is None or latest == mine:
+            return mine is not None
         self.ensure_namespace(layer)
-        table, column = self.qualified(layer, name), known["partition_col"]
+        known, table, stamp = self.recorded(layer, name), self.qualified(layer, name), f"('{RECORD}' = '{latest}')"
+        column, plain = known["partition_col"], self.spark.catalog
+        if mine is not None:
+            stored = self.spark.table(table)
+            whole = not column and not any(c.isPartition for c in plain.listColumns(f"{self.namespace(layer)}.{name}"))
+            if whole and stored.schema == StructType.fromDDL(known["ddl"]):
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{_quote(known['path'])}'")
+                self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES {stamp}")
+                plain.refreshTable(f"{self.namespace(layer)}.{name}")
+                return True
+            # Only the catalog's entry goes; the files belong to their versions.
+            self.spark.sql(f"DROP TABLE {table}")
         by = f"PARTITIONED BY (`{column}`) " if column else ""
-        self.spark.sql(f"CREATE TABLE {table} ({known['ddl']}) USING parquet {by}LOCATION '{_quote(known['path'])}'")
+        self.spark.sql(f"CREATE TABLE {table} ({known['ddl']}) USING parquet {by}LOCATION '{_quote(known['path'])}' TBLPROPERTIES {stamp}")
         if known["parts"]:
             places = " ".join(f"PARTITION (`{column}` = {v}) LOCATION '{_quote(p)}'" for v, p in known["parts"].items())
             self.spark.sql(f"ALTER TABLE {table} ADD {places}")
@@ -136,24 +165,30 @@ class Warehouse:
     def point(self, layer: str, name: str, df_schema_ddl: str, path: str) -> None:
         """Let a table's name stand for the rows in ``path``. A table whose columns
         differ is created anew; only its catalog entry goes, no data."""
-        self.ensure_namespace(layer)
-        table = self.qualified(layer, name)
-        exists = self.spark.catalog.tableExists(f"{self.namespace(layer)}.{name}")
-        if exists and self.spark.table(table).schema != StructType.fromDDL(df_schema_ddl):
-            self.spark.sql(f"DROP TABLE {table}")
-            exists = False
         self.record(layer, name, df_schema_ddl, path)
-        if exists:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{_quote(path)}'")
-            self.spark.catalog.refreshTable(f"{self.namespace(layer)}.{name}")
-        else:
-            self.spark.sql(
-                f"CREATE TABLE {table} ({df_schema_ddl}) USING parquet LOCATION '{_quote(path)}'"
-            )
+        self.attach(layer, name)
 
     def new_version_path(self, layer: str, name: str) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-        return f"{self.root}/{layer}/{name}/v-{stamp}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{layer}/{name}/v-{stamp}-{uuid.uuid4().hex[:12]}"
+        _own_versions.add(path)
+        return path
+
+    def drop_old_versions(self, layer: str, name: str) -> list[str]:
+        """Remove the versions of a table that readers of its name no longer see, as far
+        as this run has written them. Returns the others, for their owner to remove."""
+        known = self.recorded(layer, name) or {"path": "", "parts": {}}
+        used = [known["path"], *known["parts"].values()]
+        fs, records = self._records(layer, name)
+        folder, left = records.getParent(), []
+        for version in (f"{self.root}/{layer}/{name}/{f.getPath().getName()}" for f in (fs.listStatus(folder) if fs.exists(folder) else [])):
+            if not version.rsplit("/", 1)[1].startswith("v-") or any(u == version or u.startswith(f"{version}/") for u in used):
+                continue
+            if version in _own_versions:
+                remove(self.spark, version)
+            else:
+                left.append(version)
+        return left
 
     def replace(
         self,
@@ -193,7 +228,8 @@ class Warehouse:
         """Replace only the partitions of a partitioned table that ``df`` holds.
 
         ``df`` is written into a fresh version folder, partitioned by
-        ``partition_col`` (its last column), one file per partition. Only then
+        ``partition_col`` (its last column); large partitions are shared by several
+        tasks. A table stored whole before is replaced as a whole. Only then
         is each written partition of the catalog table pointed at its new
         folder (or added). Partitions absent from ``df`` are not touched, so
         the cost is that of the rewritten partitions, not of the table. Each
@@ -209,29 +245,21 @@ class Warehouse:
         observed = df.observe(
             obs, F.count(F.lit(1)).alias("rows"), F.collect_set(partition_col).alias("parts")
         )
-        observed.repartition(F.col(partition_col)).write.partitionBy(partition_col).parquet(path)
-        parts = list(obs.get["parts"] or [])
-        self.ensure_namespace(layer)
-        table = self.qualified(layer, name)
-        places = (self.recorded(layer, name) or {"parts": {}})["parts"]
-        if not self.exists(layer, name):
-            self.spark.sql(
-                f"CREATE TABLE {table} ({df.schema.toDDL()}) USING parquet "
-                f"PARTITIONED BY (`{partition_col}`) LOCATION '{_quote(self.root)}/{layer}/{name}'"
-            )
-        known = {
-            row[0].split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()
-        }
-        for value in parts:
-            spec = f"PARTITION (`{partition_col}` = {value!r})"
-            where = f"LOCATION '{_quote(path)}/{partition_col}={value}'"
-            if str(value) in known:
-                self.spark.sql(f"ALTER TABLE {table} {spec} SET {where}")
-            else:
-                self.spark.sql(f"ALTER TABLE {table} ADD {spec} {where}")
-            places[str(value)] = f"{path}/{partition_col}={value}"
-        self.record(layer, name, df.schema.toDDL(), f"{self.root}/{layer}/{name}", partition_col, places)
-        self.spark.catalog.refreshTable(f"{self.namespace(layer)}.{name}")
+        observed.hint("rebalance", F.col(partition_col)).write.partitionBy(partition_col).parquet(path)
+        written = {str(v): f"{path}/{partition_col}={v}" for v in obs.get["parts"] or []}
+        before = self.recorded(layer, name)
+        places = before["parts"] if before and before["partition_col"] == partition_col else {}
+        in_line = bool(places) and self._known_record(layer, name) == self.latest_record(layer, name)
+        self.record(layer, name, df.schema.toDDL(), f"{self.root}/{layer}/{name}", partition_col, places | written)
+        if not in_line:
+            self.attach(layer, name)
+        else:
+            table = self.qualified(layer, name)
+            for value, place in written.items():
+                spec, where = f"PARTITION (`{partition_col}` = {value})", f"LOCATION '{_quote(place)}'"
+                self.spark.sql(f"ALTER TABLE {table} {spec} SET {where}" if value in places else f"ALTER TABLE {table} ADD {spec} {where}")
+            self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{RECORD}' = '{self.latest_record(layer, name)}')")
+            self.spark.catalog.refreshTable(f"{self.namespace(layer)}.{name}")
         return Written(layer, name, path, int(obs.get["rows"]), time.perf_counter() - started, df.schema)
 
     def read_version(self, written: Written) -> DataFrame:

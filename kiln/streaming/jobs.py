@@ -225,9 +225,12 @@ def stream_customer_latest(
             return
         current = None
         if warehouse.exists("silver", table):
-            current = (
-                warehouse.table("silver", table).where(F.col(CUSTOMER_BUCKET).isin(touched)).drop(CUSTOMER_BUCKET)
-            )
+            stored = warehouse.table("silver", table)
+            if CUSTOMER_BUCKET not in stored.columns:  # a batch load has stored it whole
+                bucketed = stored.withColumn(CUSTOMER_BUCKET, customer_bucket(F.col("cst_id"), buckets))
+                warehouse.replace_partitions("silver", table, bucketed, CUSTOMER_BUCKET)
+                stored = warehouse.table("silver", table)
+            current = stored.where(F.col(CUSTOMER_BUCKET).isin(touched)).drop(CUSTOMER_BUCKET)
         merged = merge_latest_customers(current, keyed, as_of, undated_replaces=False)
         warehouse.replace_partitions(
             "silver", table, merged.withColumn(CUSTOMER_BUCKET, customer_bucket(F.col("cst_id"), buckets)),
