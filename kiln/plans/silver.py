@@ -38,13 +38,16 @@ def silver_crm_cust_info(df: DataFrame, as_of: dt.datetime = rules.DEFAULT_AS_OF
         order_by="cst_create_date",
         tie_break=["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"],
     )
-    out = (
-        latest.transform(cleanse.trim_columns, ["cst_firstname", "cst_lastname"])
+    return _conform(cleanse.add_load_timestamp(cleansed_customer_records(latest), as_of), "crm_cust_info")
+
+
+def cleansed_customer_records(df: DataFrame) -> DataFrame:
+    """Customer records with trimmed names and decoded codes, whichever are the newest."""
+    return (
+        df.transform(cleanse.trim_columns, ["cst_firstname", "cst_lastname"])
         .transform(cleanse.decode_codes, "cst_marital_status", rules.MARITAL_STATUS)
         .transform(cleanse.decode_codes, "cst_gndr", rules.CRM_GENDER)
-        .transform(cleanse.add_load_timestamp, as_of)
     )
-    return _conform(out, "crm_cust_info")
 
 
 def silver_crm_prd_info(df: DataFrame, as_of: dt.datetime = rules.DEFAULT_AS_OF) -> DataFrame:
@@ -82,12 +85,16 @@ def silver_crm_sales_details(df: DataFrame, as_of: dt.datetime = rules.DEFAULT_A
 
     One ``select``, no shuffle: every row is kept, repeats included.
     """
-    out = (
+    return _conform(cleansed_sales_lines(df, as_of), "crm_sales_details")
+
+
+def cleansed_sales_lines(df: DataFrame, as_of: dt.datetime = rules.DEFAULT_AS_OF) -> DataFrame:
+    """The cleansed sales lines with all other columns that ``df`` has."""
+    return (
         df.transform(cleanse.int_to_date, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"])
         .transform(cleanse.repair_sales_money, "sls_sales", "sls_quantity", "sls_price")
         .transform(cleanse.add_load_timestamp, as_of)
     )
-    return _conform(out, "crm_sales_details")
 
 
 def silver_erp_cust_az12(df: DataFrame, as_of: dt.datetime = rules.DEFAULT_AS_OF) -> DataFrame:

@@ -10,6 +10,7 @@ the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 
 from kiln import rules
 from kiln.operators import keys
-from kiln.plans import analytics, checks, gold, history, loads, reports, silver, views
+from kiln.plans import analytics, checks, deliveries, gold, history, loads, profile, reports, silver, views
 from kiln.schemas import BRONZE
 from kiln.sources import extract
 from kiln.sources.tables import read_all_raw, read_raw, table_path
 from kiln.sources.warehouse import Warehouse
-from kiln.sources.workspace import scratch_path
+from kiln.sources.workspace import scratch_path, temporary
 from kiln.streaming import jobs as streams
 from kiln.streaming.jobs import StreamSource
 
@@ -68,9 +69,12 @@ def _silver(spark: SparkSession, source_dir: str, name: str, as_of: dt.datetime
     return silver.BUILDERS[name](read_raw(spark, source_dir, name), as_of)
 
 
-def _write_and_read(spark: SparkSession, label: str, layer: str, name: str, df: DataFrame) -> DataFrame:
+def _write_and_read(spark: SparkSession, label: str, layer: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Build one table, publish it and read it back; intermediate tables go."""
     wh = new_warehouse(spark, label)
-    return wh.read_version(wh.replace(layer, name, df))
+    with temporary(spark):
+        written = wh.replace(layer, name, build())
+    return wh.read_version(written)
 
 
 # Silver tables -----------------------------------------------------------
@@ -78,7 +82,7 @@ def _write_and_read(spark: SparkSession, label: str, layer: str, name: str, df:
 
 def run_silver_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Build one silver table, write it (replacing the previous version) and read it back."""
-    return _write_and_read(spark, f"silver-{name}", "silver", name, _silver(spark, source_dir, name))
+    return _write_and_read(spark, f"silver-{name}", "silver", name, lambda: _silver(spark, source_dir, name))
 
 
 def silver_crm_cust_info(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,12 +136,12 @@ def _products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish the customer dimension."""
-    return _write_and_read(spark, "dim-customers", "gold", "dim_customers", _customers(spark, source_dir))
+    return _write_and_read(spark, "dim-customers", "gold", "dim_customers", lambda: _customers(spark, source_dir))
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish the product dimension."""
-    return _write_and_read(spark, "dim-products", "gold", "dim_products", _products(spark, source_dir))
+    return _write_and_read(spark, "dim-products", "gold", "dim_products", lambda: _products(spark, source_dir))
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -290,21 +294,27 @@ def cross_system_key_match(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = build_star(spark, source_dir)
-    out = reports.report_customers(star.fact_sales, star.dim_customers)
-    return _write_and_read(spark, "report-customers", "gold", "report_customers", out)
+    def build() -> DataFrame:
+        star = build_star(spark, source_dir)
+        return reports.report_customers(star.fact_sales, star.dim_customers)
+
+    return _write_and_read(spark, "report-customers", "gold", "report_customers", build)
 
 
 def report_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = build_star(spark, source_dir)
-    out = reports.report_products(star.fact_sales, star.dim_products)
-    return _write_and_read(spark, "report-products", "gold", "report_products", out)
+    def build() -> DataFrame:
+        star = build_star(spark, source_dir)
+        return reports.report_products(star.fact_sales, star.dim_products)
+
+    return _write_and_read(spark, "report-products", "gold", "report_products", build)
 
 
 def report_sales_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = build_star(spark, source_dir)
-    out = reports.report_sales_monthly(star.fact_sales)
-    return _write_and_read(spark, "report-sales-monthly", "gold", "report_sales_monthly", out).orderBy("month")
+    def build() -> DataFrame:
+        star = build_star(spark, source_dir)
+        return reports.report_sales_monthly(star.fact_sales)
+
+    return _write_and_read(spark, "report-sales-monthly", "gold", "report_sales_monthly", build).orderBy("month")
 
 
 def sales_by_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -391,10 +401,32 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.customer_lifetime_value(_silver(spark, source_dir, "crm_sales_details"), versions)
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All versions of each customer's name, marital status and gender."""
+    return history.customer_history(read_raw(spark, source_dir, "crm_cust_info"))
+
+
 def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.product_cost_changes(read_raw(spark, source_dir, "crm_prd_info"))
 
 
+def load_sales_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store all waiting sales deliveries and report the order months they changed."""
+    wh = new_warehouse(spark, "deliveries")
+    return deliveries.load_sales_deliveries(spark.read.parquet(table_path(source_dir, "sales_deliveries")), wh, AS_OF)
+
+
+def reconcile_sales_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw, cleansed and gold sales per order month."""
+    star = build_star(spark, source_dir)
+    return profile.reconcile_sales_layers(star.raw["crm_sales_details"], star.fact_sales, AS_OF)
+
+
+def profile_raw_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How filled, varied and skewed every raw column is, before cleansing."""
+    return profile.profile_columns(read_all_raw(spark, source_dir))
+
+
 def late_arrivals_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late lines per order month, from the delivered sales lines."""
     return analytics.late_arrivals_monthly(spark.read.parquet(table_path(source_dir, "sales_deliveries")))
@@ -424,7 +456,7 @@ def load_sales_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_extract_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw extract lines that cannot be loaded, written to the quarantine table."""
     _, rejected = extract.load_sales_extract(_extract_lines(spark, source_dir), max_errors=None)
-    return _write_and_read(spark, "sales-rejects", "bronze", "sales_extract_rejects", rejected)
+    return _write_and_read(spark, "sales-rejects", "bronze", "sales_extract_rejects", lambda: rejected)
 
 
 def extract_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:

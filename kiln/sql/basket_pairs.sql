@@ -1,20 +1,9 @@
 -- Product pairs bought together in at least 20 orders.
-WITH silver_crm_sales_details AS (
-  SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-         CASE WHEN sls_order_dt <> 0 AND length(CAST(sls_order_dt AS VARCHAR)) = 8 THEN CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_order_dt,
-         CASE WHEN sls_ship_dt <> 0 AND length(CAST(sls_ship_dt AS VARCHAR)) = 8 THEN CAST(try_strptime(CAST(sls_ship_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_ship_dt,
-         CASE WHEN sls_due_dt <> 0 AND length(CAST(sls_due_dt AS VARCHAR)) = 8 THEN CAST(try_strptime(CAST(sls_due_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_due_dt,
-         CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
-                   THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS INTEGER) AS sls_sales,
-         sls_quantity,
-         CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0 THEN sls_sales // nullif(sls_quantity, 0)
-                   ELSE sls_price END AS INTEGER) AS sls_price,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM crm_sales_details),
-items AS (
+WITH items AS (
   SELECT DISTINCT sls_ord_num, upper(rtrim(sls_prd_key, ' ')) AS product FROM silver_crm_sales_details
   WHERE sls_prd_key IS NOT NULL AND sls_ord_num IS NOT NULL),
-support AS (SELECT product, count(*) AS support FROM items GROUP BY product)
+support AS (
+  SELECT product, count(*) AS support FROM items GROUP BY product)
 SELECT p.product_a, p.product_b, p.orders, sa.support AS support_a, sb.support AS support_b,
        CAST(p.orders AS DOUBLE) * (SELECT count(DISTINCT sls_ord_num) FROM items) / (sa.support * sb.support) AS lift
 FROM (SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders

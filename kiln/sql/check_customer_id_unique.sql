@@ -1,42 +1,2 @@
 -- Customer ids on several dimension rows.
-WITH silver_crm_cust_info AS (
-  SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
-         CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END AS cst_marital_status,
-         CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END AS cst_gndr,
-         cst_create_date, TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY cst_id
-      ORDER BY cst_create_date DESC NULLS LAST, cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST,
-               cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
-    FROM crm_cust_info WHERE cst_id IS NOT NULL) latest
-  WHERE rn = 1),
-silver_erp_cust_az12 AS (
-  SELECT CASE WHEN upper(substring(cid, 1, 3)) = 'NAS' THEN substring(cid, 4) ELSE cid END AS cid,
-         CASE WHEN bdate <= DATE '2026-01-01' THEN bdate END AS bdate,
-         CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
-              WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gen,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM erp_cust_az12),
-silver_erp_loc_a101 AS (
-  SELECT replace(cid, '-', '') AS cid,
-         CASE WHEN trim(cntry, ' ') IS NULL OR trim(cntry, ' ') = '' THEN 'n/a'
-              WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'Germany'
-              WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'United States'
-              ELSE trim(cntry, ' ') END AS cntry,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM erp_loc_a101),
-dim_customer_rows AS (
-  SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
-         c.cst_lastname AS last_name, l.cntry AS country, c.cst_marital_status AS marital_status,
-         CASE WHEN c.cst_gndr IS NOT NULL AND upper(rtrim(c.cst_gndr, ' ')) <> 'N/A' THEN c.cst_gndr
-              ELSE coalesce(a.gen, 'n/a') END AS gender,
-         a.bdate AS birthdate, c.cst_create_date AS create_date
-  FROM silver_crm_cust_info c
-  LEFT JOIN silver_erp_cust_az12 a ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(a.cid, ' '))
-  LEFT JOIN silver_erp_loc_a101 l ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(l.cid, ' '))),
-dim_customers AS (
-  SELECT CAST(row_number() OVER (ORDER BY customer_id ASC NULLS FIRST, customer_number ASC NULLS FIRST, first_name ASC NULLS FIRST, last_name ASC NULLS FIRST, country ASC NULLS FIRST, marital_status ASC NULLS FIRST, gender ASC NULLS FIRST, birthdate ASC NULLS FIRST, create_date ASC NULLS FIRST) AS BIGINT) AS customer_key,
-         customer_id, customer_number, first_name, last_name, country, marital_status, gender, birthdate, create_date
-  FROM dim_customer_rows)
 SELECT customer_id, count(*) AS duplicate_count FROM dim_customers GROUP BY customer_id HAVING count(*) > 1

@@ -1,26 +1,2 @@
 -- Product numbers on several current dimension rows.
-WITH silver_crm_prd_info AS (
-  SELECT prd_id, replace(substring(prd_key, 1, 5), '-', '_') AS cat_id, substring(prd_key, 7) AS prd_key,
-         prd_nm, coalesce(prd_cost, 0) AS prd_cost,
-         CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road' WHEN 'S' THEN 'Other Sales' WHEN 'T' THEN 'Touring' ELSE 'n/a' END AS prd_line,
-         CAST(prd_start_dt AS DATE) AS prd_start_dt,
-         CAST(lead(prd_start_dt) OVER (
-           PARTITION BY upper(rtrim(prd_key, ' '))
-           ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST, prd_key ASC NULLS FIRST, prd_nm ASC NULLS FIRST, prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST
-         ) AS DATE) - 1 AS prd_end_dt,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM crm_prd_info),
-silver_erp_px_cat_g1v2 AS (
-  SELECT id, cat, subcat, maintenance, TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date FROM erp_px_cat_g1v2),
-dim_product_rows AS (
-  SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name,
-         p.cat_id AS category_id, g.cat AS category, g.subcat AS subcategory, g.maintenance AS maintenance,
-         p.prd_cost AS cost, p.prd_line AS product_line, p.prd_start_dt AS start_date
-  FROM silver_crm_prd_info p
-  LEFT JOIN silver_erp_px_cat_g1v2 g ON upper(rtrim(p.cat_id, ' ')) = upper(rtrim(g.id, ' '))
-  WHERE p.prd_end_dt IS NULL),
-dim_products AS (
-  SELECT CAST(row_number() OVER (ORDER BY start_date ASC NULLS FIRST, product_number ASC NULLS FIRST, product_id ASC NULLS FIRST, product_name ASC NULLS FIRST, category_id ASC NULLS FIRST, category ASC NULLS FIRST, subcategory ASC NULLS FIRST, maintenance ASC NULLS FIRST, cost ASC NULLS FIRST, product_line ASC NULLS FIRST) AS BIGINT) AS product_key,
-         product_id, product_number, product_name, category_id, category, subcategory, maintenance, cost, product_line, start_date
-  FROM dim_product_rows)
 SELECT min(product_number) AS product_number, count(*) AS duplicate_count FROM dim_products GROUP BY upper(rtrim(product_number, ' ')) HAVING count(*) > 1

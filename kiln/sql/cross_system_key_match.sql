@@ -1,31 +1,4 @@
 -- Customer-number reconciliation between CRM and ERP.
-WITH silver_crm_cust_info AS (
-  SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
-         CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END AS cst_marital_status,
-         CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END AS cst_gndr,
-         cst_create_date, TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY cst_id
-      ORDER BY cst_create_date DESC NULLS LAST, cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST,
-               cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
-    FROM crm_cust_info WHERE cst_id IS NOT NULL) latest
-  WHERE rn = 1),
-silver_erp_cust_az12 AS (
-  SELECT CASE WHEN upper(substring(cid, 1, 3)) = 'NAS' THEN substring(cid, 4) ELSE cid END AS cid,
-         CASE WHEN bdate <= DATE '2026-01-01' THEN bdate END AS bdate,
-         CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
-              WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gen,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM erp_cust_az12),
-silver_erp_loc_a101 AS (
-  SELECT replace(cid, '-', '') AS cid,
-         CASE WHEN trim(cntry, ' ') IS NULL OR trim(cntry, ' ') = '' THEN 'n/a'
-              WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'Germany'
-              WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'United States'
-              ELSE trim(cntry, ' ') END AS cntry,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM erp_loc_a101)
 SELECT 'erp_cust_az12' AS source,
   (SELECT count(*) FROM silver_crm_cust_info) AS crm_customers,
   (SELECT count(*) FROM silver_crm_cust_info c WHERE EXISTS (SELECT 1 FROM silver_erp_cust_az12 e WHERE upper(rtrim(e.cid, ' ')) = upper(rtrim(c.cst_key, ' ')))) AS matched,

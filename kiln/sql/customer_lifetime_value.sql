@@ -1,42 +1,14 @@
 -- Per customer: orders, lines, sales and margin at the cost of the version valid on the order date.
-WITH silver_crm_prd_info AS (
-  SELECT prd_id, replace(substring(prd_key, 1, 5), '-', '_') AS cat_id, substring(prd_key, 7) AS prd_key,
-         prd_nm, coalesce(prd_cost, 0) AS prd_cost,
-         CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road' WHEN 'S' THEN 'Other Sales' WHEN 'T' THEN 'Touring' ELSE 'n/a' END AS prd_line,
-         CAST(prd_start_dt AS DATE) AS prd_start_dt,
-         CAST(lead(prd_start_dt) OVER (
-           PARTITION BY upper(rtrim(prd_key, ' '))
-           ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST, prd_key ASC NULLS FIRST, prd_nm ASC NULLS FIRST, prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST
-         ) AS DATE) - 1 AS prd_end_dt,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM crm_prd_info),
-silver_crm_sales_details AS (
-  SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-         CASE WHEN sls_order_dt <> 0 AND length(CAST(sls_order_dt AS VARCHAR)) = 8 THEN CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_order_dt,
-         CASE WHEN sls_ship_dt <> 0 AND length(CAST(sls_ship_dt AS VARCHAR)) = 8 THEN CAST(try_strptime(CAST(sls_ship_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_ship_dt,
-         CASE WHEN sls_due_dt <> 0 AND length(CAST(sls_due_dt AS VARCHAR)) = 8 THEN CAST(try_strptime(CAST(sls_due_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_due_dt,
-         CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
-                   THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS INTEGER) AS sls_sales,
-         sls_quantity,
-         CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0 THEN sls_sales // nullif(sls_quantity, 0)
-                   ELSE sls_price END AS INTEGER) AS sls_price,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM crm_sales_details),
-silver_erp_px_cat_g1v2 AS (
-  SELECT id, cat, subcat, maintenance, TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date FROM erp_px_cat_g1v2),
-version_history AS (
-  SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name, p.cat_id AS category_id,
-         g.cat AS category, g.subcat AS subcategory, p.prd_cost AS cost, p.prd_line AS product_line,
-         p.prd_start_dt AS valid_from, p.prd_end_dt AS valid_to, p.prd_end_dt IS NULL AS is_current
-  FROM silver_crm_prd_info p LEFT JOIN silver_erp_px_cat_g1v2 g ON upper(rtrim(p.cat_id, ' ')) = upper(rtrim(g.id, ' '))),
-numbered AS (SELECT row_number() OVER () AS line_id, * FROM silver_crm_sales_details),
+WITH numbered AS (
+  SELECT row_number() OVER () AS line_id, * FROM silver_crm_sales_details),
 matched AS (
   SELECT s.*, CAST(s.sls_sales AS BIGINT) - CAST(s.sls_quantity AS BIGINT) * v.cost AS margin,
          row_number() OVER (PARTITION BY s.line_id ORDER BY v.valid_from DESC NULLS LAST, v.product_id DESC NULLS LAST, v.cost DESC NULLS LAST) AS pick
   FROM numbered s
   LEFT JOIN version_history v ON upper(rtrim(v.product_number, ' ')) = upper(rtrim(s.sls_prd_key, ' '))
     AND v.valid_from <= s.sls_order_dt AND (v.valid_to IS NULL OR s.sls_order_dt <= v.valid_to)),
-lines AS (SELECT * FROM matched WHERE pick = 1)
+lines AS (
+  SELECT * FROM matched WHERE pick = 1)
 SELECT sls_cust_id AS customer_id, count(DISTINCT sls_ord_num) AS orders, count(*) AS lines,
        CAST(sum(sls_sales) AS BIGINT) AS sales_amount, CAST(sum(margin) AS BIGINT) AS margin,
        count(*) FILTER (WHERE margin IS NULL) AS lines_without_cost,

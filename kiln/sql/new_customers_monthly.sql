@@ -1,92 +1,10 @@
 -- First-time and returning customers per month.
-WITH silver_crm_cust_info AS (
-  SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
-         CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END AS cst_marital_status,
-         CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END AS cst_gndr,
-         cst_create_date, TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY cst_id
-      ORDER BY cst_create_date DESC NULLS LAST, cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST,
-               cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
-    FROM crm_cust_info WHERE cst_id IS NOT NULL) latest
-  WHERE rn = 1),
-silver_crm_prd_info AS (
-  SELECT prd_id, replace(substring(prd_key, 1, 5), '-', '_') AS cat_id, substring(prd_key, 7) AS prd_key,
-         prd_nm, coalesce(prd_cost, 0) AS prd_cost,
-         CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road' WHEN 'S' THEN 'Other Sales' WHEN 'T' THEN 'Touring' ELSE 'n/a' END AS prd_line,
-         CAST(prd_start_dt AS DATE) AS prd_start_dt,
-         CAST(lead(prd_start_dt) OVER (
-           PARTITION BY upper(rtrim(prd_key, ' '))
-           ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST, prd_key ASC NULLS FIRST, prd_nm ASC NULLS FIRST, prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST
-         ) AS DATE) - 1 AS prd_end_dt,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM crm_prd_info),
-silver_crm_sales_details AS (
-  SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-         CASE WHEN sls_order_dt <> 0 AND length(CAST(sls_order_dt AS VARCHAR)) = 8 THEN CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_order_dt,
-         CASE WHEN sls_ship_dt <> 0 AND length(CAST(sls_ship_dt AS VARCHAR)) = 8 THEN CAST(try_strptime(CAST(sls_ship_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_ship_dt,
-         CASE WHEN sls_due_dt <> 0 AND length(CAST(sls_due_dt AS VARCHAR)) = 8 THEN CAST(try_strptime(CAST(sls_due_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_due_dt,
-         CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
-                   THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS INTEGER) AS sls_sales,
-         sls_quantity,
-         CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0 THEN sls_sales // nullif(sls_quantity, 0)
-                   ELSE sls_price END AS INTEGER) AS sls_price,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM crm_sales_details),
-silver_erp_cust_az12 AS (
-  SELECT CASE WHEN upper(substring(cid, 1, 3)) = 'NAS' THEN substring(cid, 4) ELSE cid END AS cid,
-         CASE WHEN bdate <= DATE '2026-01-01' THEN bdate END AS bdate,
-         CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
-              WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gen,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM erp_cust_az12),
-silver_erp_loc_a101 AS (
-  SELECT replace(cid, '-', '') AS cid,
-         CASE WHEN trim(cntry, ' ') IS NULL OR trim(cntry, ' ') = '' THEN 'n/a'
-              WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'Germany'
-              WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'United States'
-              ELSE trim(cntry, ' ') END AS cntry,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM erp_loc_a101),
-silver_erp_px_cat_g1v2 AS (
-  SELECT id, cat, subcat, maintenance, TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date FROM erp_px_cat_g1v2),
-dim_customer_rows AS (
-  SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
-         c.cst_lastname AS last_name, l.cntry AS country, c.cst_marital_status AS marital_status,
-         CASE WHEN c.cst_gndr IS NOT NULL AND upper(rtrim(c.cst_gndr, ' ')) <> 'N/A' THEN c.cst_gndr
-              ELSE coalesce(a.gen, 'n/a') END AS gender,
-         a.bdate AS birthdate, c.cst_create_date AS create_date
-  FROM silver_crm_cust_info c
-  LEFT JOIN silver_erp_cust_az12 a ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(a.cid, ' '))
-  LEFT JOIN silver_erp_loc_a101 l ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(l.cid, ' '))),
-dim_customers AS (
-  SELECT CAST(row_number() OVER (ORDER BY customer_id ASC NULLS FIRST, customer_number ASC NULLS FIRST, first_name ASC NULLS FIRST, last_name ASC NULLS FIRST, country ASC NULLS FIRST, marital_status ASC NULLS FIRST, gender ASC NULLS FIRST, birthdate ASC NULLS FIRST, create_date ASC NULLS FIRST) AS BIGINT) AS customer_key,
-         customer_id, customer_number, first_name, last_name, country, marital_status, gender, birthdate, create_date
-  FROM dim_customer_rows),
-dim_product_rows AS (
-  SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name,
-         p.cat_id AS category_id, g.cat AS category, g.subcat AS subcategory, g.maintenance AS maintenance,
-         p.prd_cost AS cost, p.prd_line AS product_line, p.prd_start_dt AS start_date
-  FROM silver_crm_prd_info p
-  LEFT JOIN silver_erp_px_cat_g1v2 g ON upper(rtrim(p.cat_id, ' ')) = upper(rtrim(g.id, ' '))
-  WHERE p.prd_end_dt IS NULL),
-dim_products AS (
-  SELECT CAST(row_number() OVER (ORDER BY start_date ASC NULLS FIRST, product_number ASC NULLS FIRST, product_id ASC NULLS FIRST, product_name ASC NULLS FIRST, category_id ASC NULLS FIRST, category ASC NULLS FIRST, subcategory ASC NULLS FIRST, maintenance ASC NULLS FIRST, cost ASC NULLS FIRST, product_line ASC NULLS FIRST) AS BIGINT) AS product_key,
-         product_id, product_number, product_name, category_id, category, subcategory, maintenance, cost, product_line, start_date
-  FROM dim_product_rows),
-fact_sales AS (
-  SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key,
-         s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
-         s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
-  FROM silver_crm_sales_details s
-  LEFT JOIN dim_products p ON upper(rtrim(p.product_number, ' ')) = upper(rtrim(s.sls_prd_key, ' '))
-  LEFT JOIN dim_customers c ON c.customer_id = s.sls_cust_id),
-customer_months AS (
+WITH customer_months AS (
   SELECT DISTINCT c.customer_id, CAST(date_trunc('month', f.order_date) AS DATE) AS month
   FROM fact_sales f JOIN dim_customers c ON c.customer_key = f.customer_key
   WHERE f.order_date IS NOT NULL),
-firsts AS (SELECT customer_id, min(month) AS first_month FROM customer_months GROUP BY customer_id)
+firsts AS (
+  SELECT customer_id, min(month) AS first_month FROM customer_months GROUP BY customer_id)
 SELECT m.month, count(*) AS active_customers, count(*) FILTER (WHERE m.month = f.first_month) AS new_customers,
        count(*) - count(*) FILTER (WHERE m.month = f.first_month) AS returning_customers
 FROM customer_months m JOIN firsts f USING (customer_id) GROUP BY m.month

@@ -1,9 +1,2 @@
 -- The cleansed ERP demographics.
-WITH silver_erp_cust_az12 AS (
-  SELECT CASE WHEN upper(substring(cid, 1, 3)) = 'NAS' THEN substring(cid, 4) ELSE cid END AS cid,
-         CASE WHEN bdate <= DATE '2026-01-01' THEN bdate END AS bdate,
-         CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
-              WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gen,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM erp_cust_az12)
 SELECT * FROM silver_erp_cust_az12

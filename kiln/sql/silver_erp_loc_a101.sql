@@ -1,10 +1,2 @@
 -- The cleansed ERP locations.
-WITH silver_erp_loc_a101 AS (
-  SELECT replace(cid, '-', '') AS cid,
-         CASE WHEN trim(cntry, ' ') IS NULL OR trim(cntry, ' ') = '' THEN 'n/a'
-              WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'Germany'
-              WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'United States'
-              ELSE trim(cntry, ' ') END AS cntry,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM erp_loc_a101)
 SELECT * FROM silver_erp_loc_a101

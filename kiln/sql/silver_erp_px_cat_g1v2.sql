@@ -1,4 +1,2 @@
 -- The silver category list.
-WITH silver_erp_px_cat_g1v2 AS (
-  SELECT id, cat, subcat, maintenance, TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date FROM erp_px_cat_g1v2)
 SELECT * FROM silver_erp_px_cat_g1v2
