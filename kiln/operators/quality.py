@@ -8,7 +8,8 @@ reported only where a check says so.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,17 +67,30 @@ def profile_values(df: DataFrame, col: str, **labels: str) -> DataFrame:
 
 def check_whitespace(df: DataFrame, cols: Sequence[str], side: str = "leading") -> DataFrame:
     """Rows where any of ``cols`` differs from its trimmed form."""
-    return df.where(_any([kf.has_leading_space(c, side) for c in cols]))
+    return df.where(padded(cols, side))
+
+
+def padded(cols: Sequence[str], side: str = "leading") -> Column:
+    return _any([kf.has_leading_space(c, side) for c in cols])
+
+
+def negative_or_missing(col: str) -> Column:
+    return (F.col(col) < 0) | F.col(col).isNull()
 
 
 def check_non_negative(df: DataFrame, col: str) -> DataFrame:
     """Rows whose value is negative or NULL; 0 passes."""
-    return df.where((F.col(col) < 0) | F.col(col).isNull())
+    return df.where(negative_or_missing(col))
+
+
+def out_of_order(earlier: str, later_cols: Sequence[str]) -> Column:
+    """True where ``earlier`` is after any of ``later_cols``; equal or NULL passes."""
+    return F.coalesce(_any([F.col(earlier) > F.col(c) for c in later_cols]), F.lit(False))
 
 
 def check_date_order(df: DataFrame, earlier: str, later_cols: Sequence[str]) -> DataFrame:
-    """Rows where ``earlier`` is after any of ``later_cols``; equal or NULL passes."""
-    return df.where(F.coalesce(_any([F.col(earlier) > F.col(c) for c in later_cols]), F.lit(False)))
+    """Rows that are ``out_of_order``."""
+    return df.where(out_of_order(earlier, later_cols))
 
 
 def int_date_invalid(c: Column | str, lo: int, hi: int) -> Column:
@@ -111,7 +125,11 @@ def check_amount_consistency(df: DataFrame, amount: str, qty: str, price: str) -
 
 def check_date_range(df: DataFrame, col: str, lo: dt.date, hi: dt.date) -> DataFrame:
     """Distinct dates before ``lo`` or after ``hi``; NULL passes."""
-    return df.where((F.col(col) < F.lit(lo)) | (F.col(col) > F.lit(hi))).select(col).distinct()
+    return df.where(outside(col, lo, hi)).select(col).distinct()
+
+
+def outside(col: str, lo: dt.date, hi: dt.date) -> Column:
+    return (F.col(col) < F.lit(lo)) | (F.col(col) > F.lit(hi))
 
 
 def check_orphans(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]]) -> DataFrame:
@@ -129,3 +147,33 @@ def check_orphans(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]]) -> Dat
         out = out.join(hits, on=key, how="left")
         flags.append(F.col(flag).isNull())
     return out.where(_any(flags)).select(*fact.columns)
+
+
+@dataclass(frozen=True)
+class TableRules:
+    """What is counted over one table: ``rows`` flags offending rows, ``values`` gives an
+    offending value that counts once however often it occurs (NULL elsewhere). With
+    ``key`` the rule of that name counts keys held by several rows, and NULL if it may
+    not be missing; ``values`` are then not available."""
+
+    rows: Mapping[str, Column] = field(default_factory=dict)
+    values: Mapping[str, Column] = field(default_factory=dict)
+    key: tuple[str, str] | None = None
+    key_required: bool = True
+
+
+def count_violations(df: DataFrame, rules: TableRules) -> DataFrame:
+    """(check_name, violations) for all rules of a table, from one scan of it."""
+    counts = {name: F.count_if(flag) for name, flag in rules.rows.items()}
+    if rules.key and rules.values:
+        raise ValueError("rules on a key and on distinct values need a scan each")
+    if rules.key:
+        name, key = rules.key
+        groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("_kiln_n"), *[c.alias(n) for n, c in counts.items()])
+        bad = (F.col("_kiln_n") > 1) | (F.col(key).isNull() if rules.key_required else F.lit(False))
+        counts = {n: F.coalesce(F.sum(n), F.lit(0)) for n in counts} | {name: F.count_if(bad)}
+        df = groups
+    counts |= {name: F.count_distinct(value) for name, value in rules.values.items()}
+    totals = df.agg(*[c.alias(n) for n, c in counts.items()])
+    pairs = F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).cast("long").alias("violations")) for n in counts])
+    return totals.select(F.explode(pairs).alias("c")).select("c.*")

@@ -98,6 +98,37 @@ def check_product_number_unique(dim_products: DataFrame) -> DataFrame:
     return q.check_unique_key(dim_products, ["product_number"], case_sensitive=False)
 
 
+def table_rules(as_of: dt.datetime = rules.DEFAULT_AS_OF) -> dict[str, q.TableRules]:
+    """The pass/fail checks by the table they read, to be counted in one scan each.
+    ``check_fact_orphans`` compares tables and stands apart."""
+    money = ("sls_sales", "sls_quantity", "sls_price")
+    return {
+        "bronze.crm_cust_info": q.TableRules(key=("check_cust_id_primary_key", "cst_id")),
+        "silver.crm_cust_info": q.TableRules({"check_cust_key_whitespace": q.padded(["cst_key"])}),
+        "silver.crm_prd_info": q.TableRules(
+            {
+                "check_prd_nm_whitespace": q.padded(["prd_nm"]),
+                "check_prd_cost_non_negative": q.negative_or_missing("prd_cost"),
+                "check_prd_date_order": q.out_of_order("prd_start_dt", ["prd_end_dt"]),
+            },
+            key=("check_prd_id_primary_key", "prd_id"),
+        ),
+        "bronze.crm_sales_details": q.TableRules(
+            {"check_bronze_due_date": q.int_date_invalid("sls_due_dt", rules.INT_DATE_MIN, rules.INT_DATE_MAX)}
+        ),
+        "silver.crm_sales_details": q.TableRules(
+            {"check_sales_date_order": q.out_of_order("sls_order_dt", ["sls_ship_dt", "sls_due_dt"])},
+            {"check_sales_amount_consistency": F.when(q.amount_inconsistent(*money), F.struct(*money))},
+        ),
+        "silver.erp_cust_az12": q.TableRules(
+            values={"check_birthdate_range": F.when(q.outside("bdate", rules.BIRTHDATE_MIN, as_of.date()), F.col("bdate"))}
+        ),
+        "silver.erp_px_cat_g1v2": q.TableRules({"check_category_whitespace": q.padded(["cat", "subcat", "maintenance"])}),
+        "gold.dim_customers": q.TableRules(key=("check_customer_key_unique", "customer_key"), key_required=False),
+        "gold.dim_products": q.TableRules(key=("check_product_key_unique", "product_key"), key_required=False),
+    }
+
+
 # (table, column) pairs of the decoded or standardised code columns.
 PROFILED_COLUMNS = (
     ("crm_cust_info", "cst_marital_status"),

@@ -13,12 +13,14 @@ import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kiln import rules
+from kiln.operators.quality import count_violations
 from kiln.plans import checks, gold, silver
 from kiln.schemas import BRONZE, GOLD, schema
 from kiln.sources import csv
@@ -241,25 +243,6 @@ def refresh_warehouse(
     return audit
 
 
-# The fourteen pass/fail checks: name -> (table it reads, how to run it).
-QUALITY_CHECKS: dict[str, tuple[str, Callable[..., DataFrame]]] = {
-    "check_cust_id_primary_key": ("bronze.crm_cust_info", lambda t: checks.check_cust_id_primary_key(t["bronze.crm_cust_info"])),
-    "check_cust_key_whitespace": ("silver.crm_cust_info", lambda t: checks.check_cust_key_whitespace(t["silver.crm_cust_info"])),
-    "check_prd_id_primary_key": ("silver.crm_prd_info", lambda t: checks.check_prd_id_primary_key(t["silver.crm_prd_info"])),
-    "check_prd_nm_whitespace": ("silver.crm_prd_info", lambda t: checks.check_prd_nm_whitespace(t["silver.crm_prd_info"])),
-    "check_prd_cost_non_negative": ("silver.crm_prd_info", lambda t: checks.check_prd_cost_non_negative(t["silver.crm_prd_info"])),
-    "check_prd_date_order": ("silver.crm_prd_info", lambda t: checks.check_prd_date_order(t["silver.crm_prd_info"])),
-    "check_bronze_due_date": ("bronze.crm_sales_details", lambda t: checks.check_bronze_due_date(t["bronze.crm_sales_details"])),
-    "check_sales_date_order": ("silver.crm_sales_details", lambda t: checks.check_sales_date_order(t["silver.crm_sales_details"])),
-    "check_sales_amount_consistency": ("silver.crm_sales_details", lambda t: checks.check_sales_amount_consistency(t["silver.crm_sales_details"])),
-    "check_birthdate_range": ("silver.erp_cust_az12", lambda t: checks.check_birthdate_range(t["silver.erp_cust_az12"], t["as_of"])),
-    "check_category_whitespace": ("silver.erp_px_cat_g1v2", lambda t: checks.check_category_whitespace(t["silver.erp_px_cat_g1v2"])),
-    "check_customer_key_unique": ("gold.dim_customers", lambda t: checks.check_customer_key_unique(t["gold.dim_customers"])),
-    "check_product_key_unique": ("gold.dim_products", lambda t: checks.check_product_key_unique(t["gold.dim_products"])),
-    "check_fact_orphans": ("gold.fact_sales", lambda t: checks.check_fact_orphans(t["gold.fact_sales"], t["gold.dim_customers"], t["gold.dim_products"])),
-}
-
-
 def quality_report(
     bronze: Mapping[str, DataFrame],
     silver_dfs: Mapping[str, DataFrame],
@@ -268,21 +251,14 @@ def quality_report(
 ) -> DataFrame:
     """One row per check: table read, check name, violating rows, passed.
 
-    Each check is reduced to a one-row count and the counts are unioned, so
-    the whole report is a single Spark job with column-pruned scans.
-    """
-    tables: dict[str, object] = {"as_of": as_of}
-    tables.update({f"bronze.{k}": v for k, v in bronze.items()})
-    tables.update({f"silver.{k}": v for k, v in silver_dfs.items()})
-    tables.update({f"gold.{k}": v for k, v in gold_dfs.items()})
-    parts = []
-    for name, (table, run) in QUALITY_CHECKS.items():
-        parts.append(
-            run(tables).agg(F.count(F.lit(1)).alias("violations")).select(
-                F.lit(table).alias("table_name"), F.lit(name).alias("check_name"), "violations"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("violations") == 0)
+    All checks of a table are counted in one scan of its columns that they need."""
+    tables = {f"bronze.{k}": v for k, v in bronze.items()}
+    tables |= {f"silver.{k}": v for k, v in silver_dfs.items()} | {f"gold.{k}": v for k, v in gold_dfs.items()}
+    counts = [
+        count_violations(tables[name], table_rules).select(F.lit(name).alias("table_name"), "check_name", "violations")
+        for name, table_rules in checks.table_rules(as_of).items()
+    ]
+    fact = "gold.fact_sales"
+    orphans = checks.check_fact_orphans(tables[fact], tables["gold.dim_customers"], tables["gold.dim_products"])
+    counts.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(fact).alias("table_name"), F.lit("check_fact_orphans").alias("check_name"), "violations"))
+    return reduce(DataFrame.unionByName, counts).withColumn("passed", F.col("violations") == 0)
