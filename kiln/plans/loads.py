@@ -11,10 +11,12 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -67,18 +69,31 @@ class LoadAudit:
         return df
 
 
-def _run_step(
-    audit: LoadAudit, layer: str, table: str, step: Callable[[], Written]
-) -> Written:
-    started = time.perf_counter()
-    try:
-        with temporary(SparkSession.active()):
-            w = step()
-    except Exception as exc:
-        audit.failed(layer, table, time.perf_counter() - started, exc)
-        raise LoadFailed(f"{layer}.{table} failed: {exc}", audit) from exc
-    audit.ok(w)
-    return w
+#: Tables of one layer that are written side by side.
+TABLES_AT_ONCE = 4
+
+
+def _run_steps(warehouse: Warehouse, audit: LoadAudit, layer: str, steps: Mapping[str, Callable[[], Written]]) -> list[Written]:
+    """Write tables that do not depend on each other, several at a time, so that small
+    ones do not wait for the last task of a large one. They are published in order, up
+    to the first that failed, as if they had been loaded one by one."""
+
+    def attempt(step: Callable[[], Written]) -> tuple[float, Written | Exception]:
+        started = time.perf_counter()
+        try:
+            with temporary(warehouse.spark):
+                return 0, step()
+        except Exception as exc:  # recorded and raised below
+            return time.perf_counter() - started, exc
+
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        results = list(pool.map(inheritable_thread_target(attempt), steps.values()))
+    for table, (seconds, result) in zip(steps, results):
+        if isinstance(result, Exception):
+            audit.failed(layer, table, seconds, result)
+            raise LoadFailed(f"{layer}.{table} failed: {result}", audit) from result
+        audit.ok(warehouse.publish(result))
+    return [w for _, w in results]
 
 
 def load_bronze(
@@ -101,9 +116,9 @@ def load_bronze(
     ``check_text_length``.
     """
     audit = audit or LoadAudit()
-    for name in tables:
 
-        def step(name: str = name) -> Written:
+    def load(name: str) -> Callable[[], Written]:
+        def step() -> Written:
             raw = csv.csv_bulk_load(spark, f"{source_dir.rstrip('/')}/{name}.csv", BRONZE[name])
             obs = Observation(f"kiln_bad_{name}_{time.monotonic_ns()}")
             flagged = raw.observe(obs, F.count_if(csv.bad_row_flag()).alias("bad"))
@@ -124,11 +139,12 @@ def load_bronze(
                 raise csv.TooManyBadRows(f"{name}: {bad} bad rows, more than {max_errors}")
             if text_limit is not None and int(rows_obs.get["too_long"] or 0) > 0:
                 raise TextTooLong(f"bronze.{name}: text longer than {text_limit} characters")
-            warehouse.point("bronze", name, BRONZE[name].toDDL(), path)
             return Written("bronze", name, path, int(rows_obs.get["rows"]),
                            time.perf_counter() - started, BRONZE[name])
 
-        _run_step(audit, "bronze", name, step)
+        return step
+
+    _run_steps(warehouse, audit, "bronze", {name: load(name) for name in tables})
     return audit
 
 
@@ -146,14 +162,11 @@ def load_silver(
     ``text_limit`` fails a table whose text exceeds the column limit.
     """
     audit = audit or LoadAudit()
-    for name in tables:
 
-        def step(name: str = name) -> Written:
-            return warehouse.replace(
-                "silver", name, silver.BUILDERS[name](bronze[name], as_of), text_limit=text_limit
-            )
+    def load(name: str) -> Callable[[], Written]:
+        return lambda: warehouse.write("silver", name, silver.BUILDERS[name](bronze[name], as_of), text_limit=text_limit)
 
-        _run_step(audit, "silver", name, step)
+    _run_steps(warehouse, audit, "silver", {name: load(name) for name in tables})
     return audit
 
 
@@ -194,14 +207,15 @@ def build_gold(
     """
     audit = audit or LoadAudit()
     s = silver_dfs
-    dc = _run_step(audit, "gold", "dim_customers", lambda: warehouse.replace(
-        "gold", "dim_customers",
-        gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])))
-    dp = _run_step(audit, "gold", "dim_products", lambda: warehouse.replace(
-        "gold", "dim_products", gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])))
-    _run_step(audit, "gold", "fact_sales", lambda: warehouse.replace(
+    dc, dp = _run_steps(warehouse, audit, "gold", {
+        "dim_customers": lambda: warehouse.write(
+            "gold", "dim_customers", gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])),
+        "dim_products": lambda: warehouse.write(
+            "gold", "dim_products", gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])),
+    })
+    _run_steps(warehouse, audit, "gold", {"fact_sales": lambda: warehouse.write(
         "gold", "fact_sales",
-        gold.fact_sales(s["crm_sales_details"], warehouse.read_version(dp), warehouse.read_version(dc))))
+        gold.fact_sales(s["crm_sales_details"], warehouse.read_version(dp), warehouse.read_version(dc)))})
     return audit
 
 

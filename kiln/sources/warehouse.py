@@ -190,7 +190,7 @@ class Warehouse:
                 left.append(version)
         return left
 
-    def replace(
+    def write(
         self,
         layer: str,
         name: str,
@@ -198,14 +198,13 @@ class Warehouse:
         schema: StructType | None = None,
         text_limit: int | None = None,
     ) -> Written:
-        """Replace a table's whole contents with ``df``.
+        """Write a new version of a table without showing it to readers yet.
 
         With ``schema`` the rows are cast to the declared types first. With
         ``text_limit`` a write holding longer text fails and publishes
         nothing, as a fixed-width text column would refuse the insert.
         Rows (and over-long rows) are counted while they are written, with no
-        second scan. The catalog name is repointed only after the write has
-        committed.
+        second scan.
         """
         started = time.perf_counter()
         if schema is not None:
@@ -221,9 +220,18 @@ class Warehouse:
             raise TextTooLong(
                 f"{layer}.{name}: {obs.get['too_long']} rows hold text longer than {text_limit} characters"
             )
-        self.point(layer, name, df.schema.toDDL(), path)
         return Written(layer, name, path, rows, time.perf_counter() - started, df.schema)
 
+    def publish(self, written: Written) -> Written:
+        """Let readers of the table's name see a written version."""
+        self.point(written.layer, written.table_name, written.schema.toDDL(), written.path)
+        return written
+
+    def replace(self, layer: str, name: str, df: DataFrame, schema: StructType | None = None, text_limit: int | None = None) -> Written:
+        """Replace a table's whole contents with ``df`` (see ``write``). The name is
+        repointed only after the write has committed."""
+        return self.publish(self.write(layer, name, df, schema, text_limit))
+
     def replace_partitions(self, layer: str, name: str, df: DataFrame, partition_col: str) -> Written:
         """Replace only the partitions of a partitioned table that ``df`` holds.
 
