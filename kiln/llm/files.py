@@ -23,12 +23,21 @@ from kiln.sources.workspace import freeze, scratch_path
 REPORT = "path string, part int, bytes long, units long"
 
 
-def _located(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{os.path.abspath(uri)}")
+def located(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path within it. Such paths
+    are not encoded, and name stores by Hadoop's schemes."""
+    scheme, _, rest = uri.partition(":") if ":/" in uri else ("file", "", os.path.abspath(uri))
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    store, _, path = rest.lstrip("/").partition("/")
+    if scheme in ("s3", "s3a", "s3n"):
+        return fs.S3FileSystem(), f"{store}/{path}"
+    system, top = fs.FileSystem.from_uri(f"{scheme}://{store}/")
+    return system, f"{top.rstrip('/')}/{path}"
 
 
 def open_for_reading(uri: str) -> pa.NativeFile:
-    system, path = _located(uri)
+    system, path = located(uri)
     return system.open_input_file(path)
 
 
@@ -36,7 +45,7 @@ def save_file(folder: str, part: int, suffix: str, write: Callable[[pa.NativeFil
     """Write one file in ``folder`` with ``write``, which returns how many units
     (records, ids) it wrote; the file's row of the report."""
     uri = f"{folder}/{part:06d}-{uuid.uuid4().hex}{suffix}"
-    system, path = _located(uri)
+    system, path = located(uri)
     system.create_dir(path.rsplit("/", 1)[0], recursive=True)
     with system.open_output_stream(path, compression=None) as out:
         units = write(out)

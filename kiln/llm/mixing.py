@@ -14,7 +14,8 @@ own, so no task reads a whole source.
 
 Defined cases: a NULL text has no words; a NULL source is a source of its own,
 last in order; rows with equal ids are separate documents; documents without
-words are never taken; an empty table gives an empty mix.
+words are never taken; an empty table gives an empty mix; the caller's columns come
+back unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -25,8 +26,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.columns import fresh
-
 WORD = r"[^\x20\x09-\x0D]+"
 #: Cuts a text before each word, so that spaces stay with the word before them.
 WORD_STARTS = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
@@ -37,17 +36,17 @@ SLOT_CHUNK = 1 << 16
 
 @dataclass(frozen=True)
 class Mix:
-    """``documents``: the input rows with ``size``, ``source_size``, ``target``
-    and a key. ``pieces``: which words of which document each slot takes."""
+    """``documents``: the input rows without their texts (``doc``) with ``size``,
+    ``source_size``, ``target`` and a key. ``pieces``: which words of which document
+    each slot takes."""
 
     documents: DataFrame
     pieces: DataFrame
-    key: str
 
     def words_taken(self) -> DataFrame:
         """The documents with ``taken``, the words the mix takes, repeats counted."""
-        taken = self.pieces.groupBy(self.key).agg(F.sum("n_words").alias("taken"))
-        return self.documents.join(taken, self.key, "left").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
+        taken = self.pieces.groupBy("mix_key").agg(F.sum("n_words").alias("taken"))
+        return self.documents.join(taken, "mix_key", "left").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
 
 
 def shuffled(index: Column, size: Column, *key: Column, rounds: int = 24) -> Column:
@@ -94,34 +93,30 @@ def mix_sources(
     source: str = "source",
     with_text: bool = True,
 ) -> Mix:
-    """Mix ``docs``; each piece is (shard, slot, key, from_word, n_words) and,
-    if ``with_text``, the document's columns with the piece's own text."""
-    key, size, src, bucket, start = fresh(docs, "mix_key", "size", "src", "bucket", "start")
+    """Mix ``docs``; each piece is (shard, slot, mix_key, from_word, n_words) and, if
+    ``with_text``, the document's other columns (``doc``) and the piece's own text."""
     block = F.lit(block_words).cast("long")
-    sized = docs.withColumns(
-        {
-            src: F.coalesce(F.concat(F.lit("0"), F.col(source).cast("string")), F.lit("1")),
-            size: F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"),
-            bucket: F.pmod(F.xxhash64(doc_id), F.lit(STREAM_BUCKETS)).cast("int"),
-        }
-    )
-    buckets = sized.groupBy(F.col(src).alias("src"), F.col(bucket).alias("at")).agg(F.sum(size).alias("words"))
+    # The caller's columns travel as one, so that their names cannot meet those used here.
+    sized = docs.select(
+        F.struct(*[c for c in docs.columns if c != text]).alias("doc"),
+        F.col(text).alias("text"),
+        F.coalesce(F.concat(F.lit("0"), F.col(source).cast("string")), F.lit("1")).alias("src"),
+        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64(doc_id, text).alias("place"),
+    ).withColumn("at", F.pmod("place", F.lit(STREAM_BUCKETS)).cast("int"))
+    buckets = sized.groupBy("src", "at").agg(F.sum("size").alias("words"))
     of_source = Window.partitionBy("src").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     offsets = buckets.select("src", "at", F.coalesce(F.sum("words").over(of_source), F.lit(0)).alias("words_before"))
     plan = targets(buckets.groupBy("src").agg(F.sum("words").alias("source_size")), weights, share, cap)
 
-    in_bucket = Window.partitionBy(src, bucket).orderBy(doc_id, F.xxhash64(text)).rowsBetween(Window.unboundedPreceding, -1)
-    placed = sized.withColumn(start, F.coalesce(F.sum(size).over(in_bucket), F.lit(0)))
-    facts = offsets.join(plan, "src").withColumnsRenamed({"src": "o_src", "at": "o_at", "source_size": "o_size", "target": "o_target"})
-    placed = placed.join(facts, (F.col(src) == F.col("o_src")) & (F.col(bucket) == F.col("o_at")))
-    placed = placed.withColumn(start, F.col(start) + F.col("words_before")).withColumn(
-        key, F.when(F.col(size) > 0, F.concat_ws(":", F.col(start).cast("string"), src))
-    )
-    documents = placed.select(
-        *docs.columns, F.col(key), *[F.col(c).alias(name) for c, name in ((size, "size"), ("o_size", "source_size"), ("o_target", "target")) if name not in docs.columns]
+    in_bucket = Window.partitionBy("src", "at").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sized.withColumn("start", F.coalesce(F.sum("size").over(in_bucket), F.lit(0))).join(offsets.join(plan, "src"), ["src", "at"])
+    placed = placed.withColumn("start", F.col("start") + F.col("words_before")).withColumn(
+        "mix_key", F.when(F.col("size") > 0, F.concat_ws(":", F.col("start").cast("string"), "src"))
     )
+    documents = placed.select("doc", "mix_key", "size", "source_size", "target")
 
-    first, last = F.col(start), F.col(start) + F.col(size)
+    first, last = F.col("start"), F.col("start") + F.col("size")
     cuts = F.transform(
         F.sequence(F.floor(first / block), F.floor((last - 1) / block)),
         lambda b: F.struct(
@@ -131,26 +126,25 @@ def mix_sources(
             (F.least(last, (b + 1) * block) - F.greatest(first, b * block)).alias("n_words"),
         ),
     )
-    carried = [c for c in docs.columns if c != text] if with_text else []
-    spread = placed.where(F.col(size) > 0)
+    spread = placed.where(F.col("size") > 0)
     if with_text:
-        words, lead = F.split(text, WORD_STARTS), F.col(text).rlike(LEADING_SPACE).cast("int")
-        spread = spread.withColumn("w_words", words).withColumn("w_lead", lead)
-        cuts = F.transform(cuts, lambda c: c.withField("piece", _joined(F.col("w_words"), F.col("w_lead"), c["from_word"], c["n_words"])))
-    spread = spread.select(key, F.col(src).alias("p_src"), *[F.col(c).alias(f"c_{c}") for c in carried], F.explode(cuts).alias("cut"))
-    spread = spread.select(key, "p_src", *[f"c_{c}" for c in carried], "cut.*")
+        words, lead = F.split("text", WORD_STARTS), F.col("text").rlike(LEADING_SPACE).cast("int")
+        spread = spread.withColumns({"words": words, "lead": lead})
+        cuts = F.transform(cuts, lambda c: c.withField("piece", _joined(F.col("words"), F.col("lead"), c["from_word"], c["n_words"])))
+    carried = ["mix_key", "doc"] if with_text else ["mix_key"]
+    spread = spread.select(*carried, "src", F.explode(cuts).alias("cut")).select(*carried, "src", "cut.*")
 
     slots = draw_slots(plan, block_words, shard_slots, seed)
-    met = spread.join(slots, (F.col("p_src") == slots["src"]) & (spread["block"] == slots["take_block"]))
+    met = spread.join(slots, (spread["src"] == slots["src"]) & (spread["block"] == slots["take_block"]))
     n_words = F.least(F.col("n_words"), F.col("slot_words") - F.col("in_block"))
     met = met.where(F.col("slot_words") > F.col("in_block")).withColumn("n_taken", n_words)
-    out = ["shard", "slot", key, "from_word", F.col("n_taken").alias("n_words")]
+    out = ["shard", "slot", *carried, "from_word", F.col("n_taken").alias("n_words")]
     if with_text:
         cut = F.when(F.col("n_taken") == F.col("n_words"), F.col("piece")).otherwise(
             _joined(F.split("piece", WORD_STARTS), F.col("piece").rlike(LEADING_SPACE).cast("int"), F.lit(0), F.col("n_taken"))
         )
-        out += [cut.alias("piece_text"), *[F.col(f"c_{c}").alias(c) for c in carried if c not in ("shard", "slot", "from_word", "n_words")]]
-    return Mix(documents, met.select(*out), key)
+        out.append(cut.alias("piece_text"))
+    return Mix(documents, met.select(*out))
 
 
 def _joined(words: Column, lead: Column, from_word: Column, n_words: Column) -> Column:
@@ -195,7 +189,7 @@ def draw_slots(plan: DataFrame, block_words: int, shard_slots: int, seed: int) -
 def mixture_shares(docs: DataFrame) -> DataFrame:
     """Per document: its size, its source's size and target, and the words taken."""
     mix = mix_sources(docs.select("doc_id", "text", "source"), with_text=False)
-    return mix.words_taken().select("doc_id", "size", "source_size", "target", "taken")
+    return mix.words_taken().select("doc.doc_id", "size", "source_size", "target", "taken")
 
 
 def mixed_texts(docs: DataFrame) -> DataFrame:
@@ -203,4 +197,4 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
     document that one slot takes, so repeated parts are repeated rows."""
     pieces = mix_sources(docs).pieces
     changed = {"text": F.col("piece_text"), "n_chars": F.length("piece_text")}
-    return pieces.select(*[changed.get(c, F.col(c)).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
+    return pieces.select(*[(changed[c] if c in changed else F.col("doc")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])

@@ -11,7 +11,8 @@ one row. Long lists are dealt in blocks whose pairs are groups of their own.
 
 Defined cases: vectors without a label or without a direction (NULL, zero, NULL or
 non-finite components) link with nothing, nor do vectors of different lengths with each other; rows
-with equal ids are separate vectors; an empty table gives an empty result.
+with equal ids are separate vectors; a row without an id links like any other and never
+names a component that has ids; an empty table gives an empty result.
 """
 
 from __future__ import annotations

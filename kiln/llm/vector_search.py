@@ -8,8 +8,9 @@ than the k-th best so far. Candidates that survive all blocks get their exact co
 
 Defined cases: vectors without a direction (NULL, zero, NULL or non-finite components)
 take no part, neither as queries nor as candidates; vectors of each length are
-searched on their own; ties go to the smaller id; an empty table gives an empty result; a list that holds a
-large share of all vectors is dealt in blocks.
+searched on their own; ties go to the smaller id, a NULL id first; rows without an id
+are found like others; an empty table gives an empty result; a list that holds a large
+share of all vectors is dealt in blocks.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from kiln.llm.vectors import lengths, matrix, sample, unit, usable
 
 COLUMNS = 16
 LIST_BLOCK = 8192
+#: Stands for a NULL id within a task.
+NO_ID = int(np.iinfo(np.int64).min)
 
 
 def centroids(vectors: np.ndarray, n: int, seed: int = 0, rounds: int = 8) -> np.ndarray:
@@ -69,8 +73,10 @@ def scan_list(queries: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, k:
 
 
 def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Row by row, in double precision."""
+    """Row by row, in double precision. Rows are first scaled by powers of two, which
+    is exact and keeps very large and very small components within range."""
     dot = lambda x, y: (x * y).sum(axis=1)
+    a, b = (np.ldexp(x, -np.frexp(np.abs(x).max(axis=1, initial=0))[1][:, None]) for x in (a, b))
     return dot(a, b) / (np.sqrt(dot(a, a)) * np.sqrt(dot(b, b)))
 
 
@@ -115,7 +121,7 @@ def search_length(rows: DataFrame, wide: int, k: int, sample_rows: int, probe: f
 
     def search(mine: pa.Table, table: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        ids, own = table["id"].to_numpy(), mine["id"].to_numpy()
+        ids, own = (pc.fill_null(t["id"], NO_ID).to_numpy() for t in (table, mine))
         among, queries = matrix(table["v"]), matrix(mine["v"])
         for low in range(0, len(own) if len(ids) else 0, 256):
             a, b = scan_list(queries[low : low + 256], among, rotation, k, doubt)
@@ -128,7 +134,8 @@ def search_length(rows: DataFrame, wide: int, k: int, sample_rows: int, probe: f
             best = order[turn < k]
             found.append((own[a[best]], ids[b[best]], score[best]))
         query, vec, score = (np.concatenate(x) for x in zip(*found))
-        return pa.table({"query_id": query, "vec_id": vec, "score": score})
+        named = [pa.array(x, mask=x == NO_ID) for x in (query, vec)]
+        return pa.table({"query_id": named[0], "vec_id": named[1], "score": score})
 
     found = asked.groupBy("list", "block").cogroup(held.groupBy("list", "block")).applyInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -9,7 +9,7 @@ import io
 import numpy as np
 import pytest
 
-from kiln.llm import near_vectors, vector_search, warc
+from kiln.llm import files, near_vectors, vector_search, warc
 
 
 def test_archives_give_back_every_page(spark):
@@ -92,6 +92,27 @@ def test_vectors_of_every_length_are_compared(spark):
     assert set(best) == {0, 100, 200} and best[0] < 100 and (best[100], best[200]) == (200, 100)
 
 
+def test_extreme_vectors_and_missing_ids(spark):
+    r = np.random.default_rng(4)
+    base = r.normal(size=(9, 16))
+    rows = [(i if i else None, (v * 10.0 ** (170 * (i % 3 - 1))).tolist(), 1) for i, v in enumerate(base)]
+    rows += [(50, (base[0] * 1e-170).tolist(), 1), (100, (base[4] * 1e170).tolist(), 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    best = {x.query_id: (x.vec_id, x.score) for x in vector_search.nearest_vectors(table).collect() if x.rank == 1}
+    assert best == {50: (None, pytest.approx(1)), 100: (4, pytest.approx(1))}
+    links = {x.vec_id: (x.n_links, x.component_id) for x in near_vectors.near_duplicate_vectors(table).collect()}
+    assert links[None] == links[50] == (1, 50) and links[100] == links[4] == (1, 4) and links[7] == (0, 7)
+
+
+def test_files_lie_where_spark_names_them(tmp_path):
+    folder = f"file://{tmp_path}/a folder"
+    files.save_file(folder, 3, ".bin", lambda out: out.write(b"abc"))
+    (made,) = (tmp_path / "a folder").iterdir()
+    assert files.open_for_reading(f"file:{made}").read() == files.open_for_reading(str(made)).read() == b"abc"
+    system, path = files.located("s3a://bucket/some folder/x%20y")
+    assert type(system).__name__ == "S3FileSystem" and path == "bucket/some folder/x%20y"
+
+
 @pytest.mark.parametrize("operator", [vector_search.nearest_vectors, near_vectors.near_duplicate_vectors])
 def test_an_empty_table_gives_an_empty_result(spark, operator):
     assert operator(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0

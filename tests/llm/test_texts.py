@@ -68,6 +68,15 @@ def test_mix_meets_targets_and_takes_real_words(docs, odd_rows):
     assert all(r.text in texts[r.doc_id] for r in rows) and sum(size(r.text) for r in rows) == sum(taken.values())
 
 
+def test_a_mix_keeps_the_columns_of_the_caller(spark, odd_rows):
+    names = ["shard", "slot", "words_before", "piece_text", "src", "o_src", "doc", "size", "at"]
+    rows = [(i, text, source, *[f"{n}{i}" for n in names]) for i, text, source in odd_rows]
+    table = spark.createDataFrame(rows, f"doc_id long, text string, source string, {', '.join(f'{n} string' for n in names)}")
+    got = mixing.mixed_texts(table)
+    assert got.columns == table.columns
+    assert all(tuple(r)[3:] == tuple(f"{n}{r.doc_id}" for n in names) for r in got.collect())
+
+
 def without_repeats(rows):
     """What a plain search over ``rows`` in document order removes, per row."""
     seen, want = set(), []
