@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, source_dir) and returns the documents it keeps or
 changes; ``run`` writes every stage's result and reads it back, so that a lost
 executor repeats one stage at most and no stage computes another's work again.
+
+Defined cases: documents without text are scored like empty ones, are copies of nothing
+and give no words to the mix; a missing id, source or language does not matter; without
+labels, every document has the same score; an empty table gives an empty result.
 """
 
 from __future__ import annotations
