@@ -69,6 +69,9 @@ def whole_tokens(cuts: Callable[[np.ndarray], np.ndarray], tokens: list[bytes])
     return outside
 
 
+#: Bytes of words that a worker remembers. The library takes longer over a new word than
+#: over looking up a known one, and texts keep bringing new words.
+WORD_MEMORY = 192 << 20
 _encoders: dict[int, WordEncoder] = {}
 
 
@@ -88,7 +91,7 @@ def encoder(tokenizer_json: str) -> WordEncoder:
         usual = usual and not any(t.get(k) for t in added for k in ("lstrip", "rstrip", "single_word"))
         cuts = whole_tokens(byte_level_cuts, [t["content"].encode() for t in added if t["content"]]) if usual else (lambda data: np.zeros(len(data), bool))
         _encoders.clear()
-        _encoders[key] = WordEncoder(cuts, lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        _encoders[key] = WordEncoder(cuts, lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], WORD_MEMORY)
     return _encoders[key]
 
 
