@@ -44,11 +44,13 @@ class LoadFailed(RuntimeError):
 
 @dataclass
 class LoadAudit:
-    """Audit rows of one load run."""
+    """Audit rows of one load run. With ``publish`` off its tables are written, and its
+    later steps read them, but readers of the warehouse do not see them yet."""
 
     rows: list[tuple] = field(default_factory=list)
     written: dict[tuple[str, str], Written] = field(default_factory=dict)
     notes: dict[tuple[str, str], str] = field(default_factory=dict)
+    publish: bool = True
 
     def ok(self, w: Written) -> None:
         note = self.notes.get((w.layer, w.table_name))
@@ -92,7 +94,7 @@ def _run_steps(warehouse: Warehouse, audit: LoadAudit, layer: str, steps: Mappin
         if isinstance(result, Exception):
             audit.failed(layer, table, seconds, result)
             raise LoadFailed(f"{layer}.{table} failed: {result}", audit) from result
-        audit.ok(warehouse.publish(result))
+        audit.ok(warehouse.publish(result) if audit.publish else result)
     return [w for _, w in results]
 
 
@@ -257,6 +259,37 @@ def refresh_warehouse(
     return audit
 
 
+def refresh_behind_checks(
+    spark: SparkSession, extract_dir: str, warehouse: Warehouse, as_of: dt.datetime = rules.DEFAULT_AS_OF, run_id: str = "refresh"
+) -> DataFrame:
+    """Refresh the warehouse, but only if its quality checks got no worse: per check, the
+    violations in the new tables, whether these are more than in the tables that readers
+    see, and whether the new tables were published.
+
+    All new tables are written and checked before readers see any of them. They are then
+    published one right after the other, or not at all."""
+    written = lambda layer, names: {name: warehouse.read_version(audit.written[(layer, name)]) for name in names}
+    audit = LoadAudit(publish=False)
+    try:
+        load_bronze(spark, extract_dir, warehouse, audit=audit)
+        bronze = written("bronze", BRONZE)
+        load_silver(spark, bronze, warehouse, as_of, audit=audit)
+        silver_dfs = written("silver", BRONZE)
+        build_gold(spark, silver_dfs, warehouse, audit)
+    finally:
+        write_audit(spark, warehouse, audit, run_id)
+    checked = warehouse.write("ops", "quality_report", quality_report(bronze, silver_dfs, written("gold", GOLD), as_of))
+    report = warehouse.read_version(checked).select("check_name", "violations")
+    before = {}
+    if warehouse.exists("ops", "quality_report"):
+        before = {r.check_name: r.violations for r in warehouse.table("ops", "quality_report").collect()}
+    rows = [(r.check_name, r.violations, r.violations > before.get(r.check_name, r.violations)) for r in report.collect()]
+    good = not any(worse for _, _, worse in rows)
+    for version in [*audit.written.values(), checked] if good else []:
+        warehouse.publish(version)
+    return spark.createDataFrame([(*r, good) for r in rows], "check_name string, violations bigint, worse boolean, published boolean")
+
+
 def quality_report(
     bronze: Mapping[str, DataFrame],
     silver_dfs: Mapping[str, DataFrame],
