@@ -89,7 +89,7 @@ def _run_steps(warehouse: Warehouse, audit: LoadAudit, layer: str, steps: Mappin
             return time.perf_counter() - started, exc
 
     with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
-        results = list(pool.map(inheritable_thread_target(attempt), steps.values()))
+        results = list(pool.map(inheritable_thread_target(warehouse.spark)(attempt), steps.values()))
     for table, (seconds, result) in zip(steps, results):
         if isinstance(result, Exception):
             audit.failed(layer, table, seconds, result)
