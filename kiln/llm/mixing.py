@@ -2,11 +2,11 @@
 
 Every source is one long stream of words, cut into blocks of equal length.
 Output shards have a fixed number of slots. How many slots of a shard go to
-each source is a multinomial draw by the sources' shares, drawn without
-replacement so that the totals over all shards meet the targets exactly. The
-i-th slot of a source takes the i-th block of a pseudorandom permutation of the
-source's blocks; when all are used, the next pass permutes them anew. A join on
-(source, block) brings the words.
+each source is a multinomial draw by the sources' shares. Draws beyond a source's
+target are settled in the last shards in favour of the others, so that the totals
+meet the targets exactly. The i-th slot of a source takes the i-th block of a
+pseudorandom permutation of the source's blocks; when all are used, the next pass
+permutes them anew. A join on (source, block) brings the words.
 
 All draws and permutations are hashes of positions, so reruns agree. The order
 of a source's stream comes from hash buckets of the ids, each summed on its
@@ -32,6 +32,7 @@ WORD_STARTS = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 LEADING_SPACE = r"^[\x20\x09-\x0D]"
 STREAM_BUCKETS = 4096
 SLOT_CHUNK = 1 << 16
+CELL = 256
 
 
 @dataclass(frozen=True)
@@ -158,34 +159,76 @@ def draw_slots(plan: DataFrame, block_words: int, shard_slots: int, seed: int) -
     """One row per output slot: its place (shard, slot) and the block it takes
     (src, take_block), of which it keeps the first ``slot_words`` words."""
     block = F.lit(block_words).cast("long")
-    order = Window.orderBy("src").rowsBetween(Window.unboundedPreceding, -1)
     sources = (
         plan.withColumn("take", F.floor("target").cast("long"))
         .withColumn("blocks", F.ceil(F.col("source_size") / block))
         .withColumn("passes", F.when(F.col("source_size") > 0, F.floor(F.col("take") / F.col("source_size"))).otherwise(0))
         .withColumn("rest", F.col("take") - F.col("passes") * F.col("source_size"))
         .withColumn("slots", F.col("passes") * F.col("blocks") + F.ceil(F.col("rest") / block))
-        .withColumn("slots_before", F.coalesce(F.sum("slots").over(order), F.lit(0)))
-        .withColumn("all_slots", F.sum("slots").over(Window.partitionBy()))
         .where("slots > 0")
     )
-    chunks = sources.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / SLOT_CHUNK))))
-    nth = F.sequence(F.col("chunk") * SLOT_CHUNK, F.least((F.col("chunk") + 1) * SLOT_CHUNK, F.col("slots")) - 1)
-    # A few small rows become many: the number of tasks is given, not left to their size.
-    tasks = int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = chunks.repartition(tasks, "src", "chunk").withColumn("nth", F.explode(nth))
+    drawn = draw_sources(sources.select("src", "slots"), seed).repartition("src", "nth").join(sources, "src")
     seeded = F.lit(seed)
-    at = shuffled(F.col("slots_before") + F.col("nth"), F.col("all_slots"), seeded)
     turn, index = F.floor(F.col("nth") / F.col("blocks")), F.col("nth") % F.col("blocks")
     # A source's last block may be short; it ends each pass, the others are permuted.
     full = F.floor(F.col("source_size") / block)
     take_block = F.when(index < full, shuffled(index, full, seeded, F.col("src"), turn)).otherwise(index)
     left = F.when(turn < F.col("passes"), block).otherwise(F.col("rest") - index * block)
-    return slots.select(
-        F.floor(at / shard_slots).alias("shard"), (at % shard_slots).alias("slot"), "src", take_block.alias("take_block"), F.least(left, block).alias("slot_words")
+    return drawn.select(
+        F.floor(F.col("at") / shard_slots).alias("shard"), (F.col("at") % shard_slots).alias("slot"), "src", take_block.alias("take_block"), F.least(left, block).alias("slot_words")
     ).repartition("src", "take_block")
 
 
+def draw_sources(sources: DataFrame, seed: int) -> DataFrame:
+    """Deal all output slots to ``sources`` (src, slots): one row (at, src, nth) per slot,
+    the ``nth`` of its source.
+
+    Each slot draws a source by the sources' shares, on its own, so the counts of every
+    shard are a multinomial draw. A source that has all its slots leaves later draws open;
+    those, near the end, go to the sources that were drawn too seldom."""
+    ranges = _laid_out(sources, "slots")
+    chunks = ranges.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / SLOT_CHUNK))))
+    places = F.sequence(F.col("chunk") * SLOT_CHUNK, F.least((F.col("chunk") + 1) * SLOT_CHUNK, F.col("slots")) - 1)
+    # A few small rows become many: the number of tasks is given, not left to their size.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = chunks.repartition(tasks, "src", "chunk").select("total", F.explode(places).alias("place"), "first")
+    slots = slots.select((F.col("first") + F.col("place")).alias("at"), "total")
+    slots = slots.select("at", F.pmod(F.xxhash64(F.lit(seed), "at"), "total").alias("draw"))
+    drawn = _numbered(_held_by(slots, "draw", ranges).select("at", "src", "slots"), "src")
+
+    counts = drawn.groupBy("src").agg(F.count("*").alias("had"))
+    short = sources.join(counts, "src", "left").withColumn("had", F.coalesce("had", F.lit(0)))
+    short = _laid_out(short.withColumn("missing", F.col("slots") - F.col("had")).where("missing > 0"), "missing")
+    open_ = _numbered(drawn.where("nth >= slots").select("at", F.lit(0).alias("all")), "all")
+    settled = _held_by(open_.select("at", F.col("nth").alias("draw")), "draw", short)
+    return drawn.where("nth < slots").select("at", "src", "nth").union(settled.select("at", "src", F.col("had") + F.col("draw") - F.col("first")))
+
+
+def _laid_out(sources: DataFrame, length: str) -> DataFrame:
+    """``sources`` side by side on a line: each starts at ``first``; all take ``total``."""
+    before = Window.orderBy("src").rowsBetween(Window.unboundedPreceding, -1)
+    return sources.withColumns({"first": F.coalesce(F.sum(length).over(before), F.lit(0).cast("long")), "end": F.col("first") + F.col(length), "total": F.sum(length).over(Window.partitionBy())})
+
+
+def _held_by(points: DataFrame, at: str, ranges: DataFrame) -> DataFrame:
+    """``points`` with the range that holds them. They meet in short cells of the line,
+    so a point is compared with few ranges, and a long range lies in many cells."""
+    cells = ranges.withColumn("cell", F.explode(F.sequence(F.floor(F.col("first") / CELL), F.floor((F.col("end") - 1) / CELL))))
+    met = points.withColumn("cell", F.floor(F.col(at) / CELL)).join(cells, "cell")
+    return met.where((F.col(at) >= F.col("first")) & (F.col(at) < F.col("end")))
+
+
+def _numbered(slots: DataFrame, key: str) -> DataFrame:
+    """``slots`` with ``nth``, their number (from 0) within ``key`` in order of ``at``.
+    Stretches of the order are numbered on their own, then moved by what lies before."""
+    slots = slots.withColumn("stretch", F.floor(F.col("at") / SLOT_CHUNK))
+    before = Window.partitionBy(key).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    counts = slots.groupBy(key, "stretch").agg(F.count("*").alias("n"))
+    counts = counts.select(key, "stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"))
+    own = F.row_number().over(Window.partitionBy(key, "stretch").orderBy("at")) - 1
+    return slots.withColumn("own", own).join(counts, [key, "stretch"]).withColumn("nth", F.col("own") + F.col("n_before")).drop("own", "n_before", "stretch")
+
+
 def mixture_shares(docs: DataFrame) -> DataFrame:
     """Per document: its size, its source's size and target, and the words taken."""
     mix = mix_sources(docs.select("doc_id", "text", "source"), with_text=False)

@@ -68,6 +68,17 @@ def test_mix_meets_targets_and_takes_real_words(docs, odd_rows):
     assert all(r.text in texts[r.doc_id] for r in rows) and sum(size(r.text) for r in rows) == sum(taken.values())
 
 
+def test_shards_draw_their_sources(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOT_CHUNK", 500)
+    want = {"a": 6000, "b": 3000, "c": 999, "d": 1}
+    got = mixing.draw_sources(spark.createDataFrame(list(want.items()), "src string, slots long"), 3).collect()
+    assert sorted(r.at for r in got) == list(range(10_000))
+    assert sorted((r.src, r.nth) for r in got) == [(s, i) for s in want for i in range(want[s])]
+    # Counts per shard scatter as independent draws do, around the source's share.
+    shards = np.bincount([r.at // 100 for r in got if r.src == "a"])[:90]
+    assert abs(shards.mean() - 60) < 2 and 3.5 < shards.std() < 6.5
+
+
 def test_a_mix_keeps_the_columns_of_the_caller(spark, odd_rows):
     names = ["shard", "slot", "words_before", "piece_text", "src", "o_src", "doc", "size", "at"]
     rows = [(i, text, source, *[f"{n}{i}" for n in names]) for i, text, source in odd_rows]
