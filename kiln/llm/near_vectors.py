@@ -7,7 +7,8 @@ only in the list of the first pivot they share, so no pair counts twice. The exa
 cosine decides.
 
 Equal vectors of one label are one node with a count, so a large pile of copies costs
-one row. Long lists are dealt in blocks whose pairs are groups of their own.
+one row. Long lists are dealt in blocks whose pairs are groups of their own. The number
+of pivots grows with the table, so that lists grow much more slowly than it does.
 
 Defined cases: vectors without a label or without a direction (NULL, zero, NULL or
 non-finite components) link with nothing, nor do vectors of different lengths with each other; rows
@@ -18,7 +19,6 @@ names a component that has ids; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm.components import components
 from kiln.llm.vector_search import cosines
-from kiln.llm.vectors import lengths, matrix, sample, unit, usable
+from kiln.llm.vectors import by_length, matrix, samples, unit, usable
 from kiln.sources.workspace import freeze
 
 LIST_BLOCK = 2048
@@ -35,10 +35,12 @@ LIST_BLOCK = 2048
 
 def shared_pivots(a: np.ndarray, b: np.ndarray, n_pivots: int) -> np.ndarray:
     """How many pivots each two rows of ``a`` and ``b`` share."""
-    marks = [np.zeros((len(x), n_pivots), np.float32) for x in (a, b)]
-    for mark, rows in zip(marks, (a, b)):
-        np.put_along_axis(mark, rows, 1, axis=1)
-    return marks[0] @ marks[1].T
+    sees = np.zeros((n_pivots, len(b)), np.uint8)
+    sees[b.T, np.arange(len(b))] = 1
+    counts = np.zeros((len(a), len(b)), np.uint8)
+    for pivots in a.T:
+        counts += sees[pivots]
+    return counts
 
 
 def groups_of(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -58,45 +60,38 @@ def groups_of(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def near_links(
     vectors: DataFrame, least: float = 0.93, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label",
-    n_pivots: int = 128, described_by: int = 12, share: int = 4, seed: int = 0,
+    pivots: tuple[int, int] = (128, 8192), described_by: int = 12, share: int = 2,
 ) -> DataFrame:
-    """Per row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``. ``n_pivots``
-    reference points are drawn from at most ten times as many vectors; each vector is
-    described by its nearest ``described_by`` and compared with those that share
-    ``share`` of them."""
+    """Per row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``. As many vectors as
+    the square root of their number, within the bounds ``pivots``, serve as reference
+    points. Each vector is described by its nearest ``described_by`` and compared with
+    those that share ``share`` of them."""
     rows = vectors.select(F.col(vec_id).alias("id"), F.col(vector).alias("v"), F.col(label).alias("label"))
-    linkable = usable("v") & F.col("label").isNotNull()
-    rows = rows.withColumn("node", F.when(linkable, F.xxhash64("label", "v")))
-    first, *others = lengths(rows.where(linkable), "v")
-    # Rows that link with nothing go along with the first length.
-    parts = [rows.where(F.col("node").isNull() | (F.size("v") == first)), *[rows.where(F.col("node").isNotNull() & (F.size("v") == n)) for n in others]]
-    return reduce(DataFrame.union, [link_length(part, least, vec_id, n_pivots, described_by, share, seed) for part in parts])
-
-
-def link_length(rows: DataFrame, least: float, vec_id: str, n_pivots: int, described_by: int, share: int, seed: int) -> DataFrame:
-    """``near_links`` for rows (id, v, label, node) whose vectors with a node have one length."""
+    rows = rows.withColumn("node", F.when(usable("v") & F.col("label").isNotNull(), F.xxhash64("label", "v")))
     held = rows.where("node is not null")
     nodes = held.groupBy("node").agg(F.first("label").alias("label"), F.first("v").alias("v"), F.count("*").alias("copies"))
-    known = sample(held, "v", 10 * n_pivots)
-    pivots = unit(known[np.random.default_rng(seed).permutation(len(known))[:n_pivots]]) if len(known) else np.zeros((1, 1))
-    take, total = min(described_by, len(pivots)), len(pivots)
-    needed = min(share, take)
+    n_pivots = min(max(int(held.count() ** 0.5), pivots[0]), pivots[1])
+    # Vectors of a length that the sample lacks are few; they share one list.
+    points = {wide: unit(np.unique(known, axis=0)) for wide, known in samples(held, "v", n_pivots).items()}
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = -unit(matrix(batch.column(2))) @ pivots.T
-            order = np.argsort(near, axis=1, kind="stable")[:, :take] if len(near) else np.zeros((0, take), int)
-            offsets = np.arange(0, order.size + 1, take, dtype=np.int32)
-            lists = pa.ListArray.from_arrays(offsets, order.reshape(-1).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["node", "label", "v", "copies", "pivots"])
+            for wide, at in by_length(batch.column(2)).items():
+                part = batch.take(at)
+                seen = points.get(wide, np.zeros((1, wide)))
+                take = min(described_by, len(seen))
+                order = np.argsort(-unit(matrix(part.column(2))) @ seen.T, axis=1, kind="stable")[:, :take]
+                offsets = np.arange(0, order.size + 1, take, dtype=np.int32)
+                lists = pa.ListArray.from_arrays(offsets, order.reshape(-1).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], names=["node", "label", "v", "copies", "pivots"])
 
     kinds = dict(rows.dtypes)
     described = freeze(nodes.mapInArrow(describe, f"node long, label {kinds['label']}, v {kinds['v']}, copies long, pivots array<int>"), "pivot-order")
-    entries = described.withColumn("pivot", F.explode("pivots"))
-    sizes = entries.groupBy("label", "pivot").agg(F.ceil(F.count("*") / LIST_BLOCK).cast("int").alias("blocks"))
-    entries = entries.join(sizes, ["label", "pivot"]).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    entries = described.withColumns({"wide": F.size("v"), "pivot": F.explode("pivots")})
+    sizes = entries.groupBy("label", "wide", "pivot").agg(F.ceil(F.count("*") / LIST_BLOCK).cast("int").alias("blocks"))
+    entries = entries.join(sizes, ["label", "wide", "pivot"]).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "label", "pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "v", "copies", "pivots"
+        "label", "wide", "pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "v", "copies", "pivots"
     )
 
     def compare(table: pa.Table) -> pa.Table:
@@ -104,7 +99,8 @@ def link_length(rows: DataFrame, least: float, vec_id: str, n_pivots: int, descr
         pivot, i, j = (table[c][0].as_py() for c in ("pivot", "i", "j"))
         v, order = matrix(table["v"]), matrix(table["pivots"]).astype(np.int64)
         left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
-        near = shared_pivots(order[left], order[right], total) >= needed
+        total = int(order.max()) + 1
+        near = shared_pivots(order[left], order[right], total) >= min(share, order.shape[1])
         close = (unit(v[left]).astype(np.float32) @ unit(v[right]).astype(np.float32).T) >= least - 1e-4
         a, b = np.nonzero(near & close)
         a, b = left[a], right[b]
@@ -119,7 +115,7 @@ def link_length(rows: DataFrame, least: float, vec_id: str, n_pivots: int, descr
         some = np.flatnonzero(links)
         return pa.table({"node": node[some], "root": node[groups_of(len(node), a, b)][some], "links": links[some].astype(np.int64)})
 
-    found = freeze(entries.groupBy("label", "pivot", "i", "j").applyInArrow(compare, "node long, root long, links long"), "near-links")
+    found = freeze(entries.groupBy("label", "wide", "pivot", "i", "j").applyInArrow(compare, "node long, root long, links long"), "near-links")
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     merged = described.select("node", "copies").join(counts, "node", "left").join(components(found.select("node", "root")), "node", "left")
     merged = merged.select("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("root", "node").alias("root"))

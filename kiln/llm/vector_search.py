@@ -5,18 +5,19 @@ nearest lists. There, rotated vectors are read a block of columns at a time: aft
 a random rotation the distance over the first columns predicts the whole distance,
 and a candidate is abandoned as soon as a test says that it is almost surely farther
 than the k-th best so far. Candidates that survive all blocks get their exact cosine.
+The nearest list is searched first; its k-th best is the limit in all others.
 
 Defined cases: vectors without a direction (NULL, zero, NULL or non-finite components)
 take no part, neither as queries nor as candidates; vectors of each length are
 searched on their own; ties go to the smaller id, a NULL id first; rows without an id
-are found like others; an empty table gives an empty result; a list that holds a large
+are found like others; queries equal in id and vector count once; an empty table gives an empty result; a list that holds a large
 share of all vectors is dealt in blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.vectors import lengths, matrix, sample, unit, usable
+from kiln.llm.vectors import by_length, matrix, samples, unit, usable
+from kiln.sources.workspace import freeze
 
 COLUMNS = 16
 LIST_BLOCK = 8192
@@ -45,10 +47,18 @@ def centroids(vectors: np.ndarray, n: int, seed: int = 0, rounds: int = 8) -> np
     return centres
 
 
-def scan_list(queries: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, k: int, doubt: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, candidate) index pairs that survive the scan of one list. ``doubt``
-    is the number of deviations a partial distance must lie beyond the limit."""
-    turned, among = (unit(queries) @ rotation).astype(np.float32), (unit(vectors) @ rotation).astype(np.float32)
+@lru_cache(maxsize=8)
+def rotation(wide: int, seed: int) -> np.ndarray:
+    """A random rotation of vectors with ``wide`` components."""
+    return np.linalg.qr(np.random.default_rng(seed).normal(size=(wide, wide)))[0]
+
+
+def scan_list(queries: np.ndarray, known: np.ndarray, vectors: np.ndarray, k: int, doubt: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """(query, candidate) index pairs that survive the scan of one list. ``known`` holds
+    each query's k-th best cosine so far, or -1. ``doubt`` is the number of deviations a
+    partial distance must lie beyond the limit."""
+    rotated = rotation(vectors.shape[1], seed)
+    turned, among = (unit(queries) @ rotated).astype(np.float32), (unit(vectors) @ rotated).astype(np.float32)
     wide = among.shape[1]
     far = np.zeros((len(turned), len(among)), np.float32)
     if len(among) <= k + 1:
@@ -56,6 +66,7 @@ def scan_list(queries: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, k:
     first = 2 - 2 * turned @ among[: max(64, 4 * k)].T
     # One more than k, since the query itself may be among them.
     limit = np.partition(first, min(k, first.shape[1] - 1), axis=1)[:, min(k, first.shape[1] - 1)][:, None] + 1e-5
+    limit = np.minimum(limit, (2 - 2 * known[:, None] + 1e-5).astype(np.float32))
     rows, places = None, None
     for low in range(0, wide, COLUMNS):
         high = min(low + COLUMNS, wide)
@@ -88,43 +99,41 @@ def nearest(
     marks, against all other rows: query_id, rank, vec_id, score. Each query visits
     the share ``probe`` of all lists."""
     rows = vectors.where(usable(vector)).select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("v"), F.coalesce(is_query, F.lit(False)).alias("q"))
-    found = [search_length(rows.where(F.size("v") == wide), wide, k, sample_rows, probe, doubt, seed) for wide in lengths(rows, "v")]
-    return reduce(DataFrame.union, found)
-
-
-def search_length(rows: DataFrame, wide: int, k: int, sample_rows: int, probe: float, doubt: float, seed: int) -> DataFrame:
-    """``nearest`` for rows (id, v, q) whose vectors all have ``wide`` components."""
-    known = sample(rows, "v", sample_rows)
-    n = rows.count()
-    centres = centroids(known, min(1024, max(1, int(np.sqrt(n) / 2)))) if n else np.zeros((1, 1))
-    visits = max(1, int(np.ceil(len(centres) * probe)))
-    rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(max(wide, 1), max(wide, 1))))[0]
-
-    def place(take: int):
+    known = samples(rows, "v", sample_rows)
+    n_lists, n_known = min(1024, max(1, int(rows.count() ** 0.5 / 2))), sum(map(len, known.values()))
+    # Per length of vectors: the number of its first list, and the centres of its lists.
+    # Vectors of a length that the sample lacks are few; they share one list.
+    lists: dict[int, tuple[int, np.ndarray]] = {}
+    for wide, some in known.items():
+        first = sum(len(centres) for _, centres in lists.values())
+        lists[wide] = first, centroids(some, max(1, round(n_lists * len(some) / n_known)), seed)
+
+    def place(share: float):
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                near = unit(matrix(batch.column(1))) @ centres.T
-                lists = np.argpartition(-near, take - 1, axis=1)[:, :take] if len(near) else np.zeros((0, take), int)
-                offsets = np.arange(0, lists.size + 1, take, dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.ListArray.from_arrays(offsets, lists.reshape(-1).astype(np.int32))], names=["id", "v", "lists"])
+                for wide, at in by_length(batch.column(1)).items():
+                    part = batch.take(at)
+                    first, centres = lists.get(wide, (-wide, np.zeros((1, wide))))
+                    near, take = unit(matrix(part.column(1))) @ centres.T, max(1, int(np.ceil(len(centres) * share)))
+                    visits = near.argmax(axis=1)[:, None] if take == 1 else np.argsort(-near, axis=1)[:, :take]
+                    offsets = np.arange(0, visits.size + 1, take, dtype=np.int32)
+                    visits = pa.ListArray.from_arrays(offsets, (first + visits).reshape(-1).astype(np.int32))
+                    yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), visits], names=["id", "v", "lists"])
 
         return assign
 
     schema = f"id long, v {dict(rows.dtypes)['v']}, lists array<int>"
-    held = rows.select("id", "v").mapInArrow(place(1), schema).select("id", "v", F.col("lists")[0].alias("list"))
-    # One row per list, and there are at most 1024 of them.
-    blocks = {r["list"]: r["count"] // LIST_BLOCK + 1 for r in held.groupBy("list").count().collect()}
-    per_list = F.array(*[F.lit(blocks.get(i, 1)) for i in range(len(centres))])
-    held = held.withColumn("block", F.pmod(F.xxhash64("id"), per_list[F.col("list")]).cast("int"))
-    asked = rows.where("q").select("id", "v").mapInArrow(place(visits), schema).select("id", "v", F.explode("lists").alias("list"))
-    asked = asked.select("id", "v", "list", F.explode(F.sequence(F.lit(0), per_list[F.col("list")] - 1)).alias("block"))
+    held = freeze(rows.select("id", "v").mapInArrow(place(0), schema).select("id", "v", F.col("lists")[0].alias("list")), "vector-lists")
+    blocks = held.groupBy("list").agg(F.ceil(F.count("*") / LIST_BLOCK).alias("blocks"))
+    dealt = held.join(blocks, "list").select("id", "v", "list", F.pmod(F.xxhash64("id", "v"), "blocks").alias("block"))
+    asked = rows.where("q").select("id", "v").distinct().mapInArrow(place(probe), schema).withColumn("query", F.xxhash64("id", "v"))
 
     def search(mine: pa.Table, table: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         ids, own = (pc.fill_null(t["id"], NO_ID).to_numpy() for t in (table, mine))
-        among, queries = matrix(table["v"]), matrix(mine["v"])
+        among, queries, known = matrix(table["v"]), matrix(mine["v"]), mine["least"].to_numpy()
         for low in range(0, len(own) if len(ids) else 0, 256):
-            a, b = scan_list(queries[low : low + 256], among, rotation, k, doubt)
+            a, b = scan_list(queries[low : low + 256], known[low : low + 256], among, k, doubt, seed)
             a = a + low
             other = own[a] != ids[b]
             a, b = a[other], b[other]
@@ -132,14 +141,24 @@ def search_length(rows: DataFrame, wide: int, k: int, sample_rows: int, probe: f
             order = np.lexsort((ids[b], -score, a))
             turn = np.arange(len(order)) - np.searchsorted(a[order], a[order])
             best = order[turn < k]
-            found.append((own[a[best]], ids[b[best]], score[best]))
-        query, vec, score = (np.concatenate(x) for x in zip(*found))
-        named = [pa.array(x, mask=x == NO_ID) for x in (query, vec)]
-        return pa.table({"query_id": named[0], "vec_id": named[1], "score": score})
-
-    found = asked.groupBy("list", "block").cogroup(held.groupBy("list", "block")).applyInArrow(search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+            found.append((a[best], ids[b[best]], score[best]))
+        at, vec, score = (np.concatenate(x) for x in zip(*found))
+        return pa.table({"query": mine["query"].to_numpy()[at], "query_id": mine["id"].take(pa.array(at)), "vec_id": pa.array(vec, mask=vec == NO_ID), "score": score})
+
+    def visit(queries: DataFrame) -> DataFrame:
+        queries = queries.join(blocks, "list").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        pairs = queries.groupBy("list", "block").cogroup(dealt.groupBy("list", "block"))
+        return best(pairs.applyInArrow(search, "query long, query_id long, vec_id long, score double"))
+
+    def best(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    near = freeze(visit(asked.select("query", "id", "v", F.col("lists")[0].alias("list"), F.lit(-1.0).alias("least"))), "nearest-lists")
+    limits = near.where(F.col("rank") == k).select("query", F.col("score").alias("least"))
+    others = asked.join(limits, "query", "left").withColumn("list", F.explode(F.slice("lists", 2, F.size("lists"))))
+    others = visit(others.select("query", "id", "v", "list", F.coalesce("least", F.lit(-1.0)).alias("least")))
+    return best(near.drop("rank").union(others.drop("rank"))).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(vectors: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +29,13 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
-def sample(vectors: DataFrame, vector: str, rows: int) -> np.ndarray:
-    """At most ``rows`` vectors, those with the smallest hashes."""
-    return matrix(vectors.select(vector).orderBy(F.xxhash64(vector)).limit(rows).toArrow()[vector])
+def by_length(column: pa.Array) -> dict[int, pa.Array]:
+    """The positions of the vectors of each length."""
+    lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+    return {int(n): pa.array(np.flatnonzero(lengths == n)) for n in np.unique(lengths)}
 
 
-def lengths(vectors: DataFrame, vector: str) -> list[int]:
-    """The numbers of components that occur (0 alone for an empty table)."""
-    return sorted(r["n"] for r in vectors.select(F.size(vector).alias("n")).distinct().collect()) or [0]
+def samples(vectors: DataFrame, vector: str, rows: int) -> dict[int, np.ndarray]:
+    """At most ``rows`` vectors, those with the smallest hashes, by their length."""
+    known = vectors.select(vector).orderBy(F.xxhash64(vector)).limit(rows).toArrow()[vector].combine_chunks()
+    return {n: matrix(known.take(at)) for n, at in by_length(known).items()}
