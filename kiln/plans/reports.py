@@ -148,14 +148,15 @@ def age_band(birth: str, as_of: dt.datetime) -> F.Column:
 def customer_age_band_sales(
     fact: DataFrame, customers: DataFrame, as_of: dt.datetime = rules.DEFAULT_AS_OF
 ) -> DataFrame:
-    """Customers, orders and sales by customer age band at the load date."""
-    joined = fact.where(F.col("customer_key").isNotNull()).join(
-        customers.select("customer_key", "customer_id", "birthdate"), "customer_key", "left"
-    )
+    """Customers, orders and sales by customer age band at the load date.
+
+    Lines become one row per customer and order before they meet the customers."""
+    orders = fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key", "order_number").agg(_sum_long("sales_amount").alias("sales"))
+    joined = orders.join(customers.select("customer_key", "customer_id", "birthdate"), "customer_key", "left")
     return joined.groupBy(age_band("birthdate", as_of).alias("age_band")).agg(
         F.countDistinct("customer_id").alias("customers"),
         F.countDistinct("order_number").alias("orders"),
-        _sum_long("sales_amount").alias("total_sales"),
+        F.sum("sales").alias("total_sales"),
     )
 
 
@@ -180,11 +181,13 @@ def top_products_per_category(fact: DataFrame, products: DataFrame, k: int = 5)
 
 def _customer_months(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct (customer_id, month) pairs with at least one order, and the
-    customer's first month."""
+    customer's first month. Lines shrink to months before they meet the customers."""
     active = (
         fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_key", kf.month_start("order_date").alias("month"))
+        .distinct()
         .join(customers.select("customer_key", "customer_id"), "customer_key", "inner")
-        .select("customer_id", kf.month_start("order_date").alias("month"))
+        .select("customer_id", "month")
         .distinct()
     )
     first = active.groupBy("customer_id").agg(F.min("month").alias("first_month"))

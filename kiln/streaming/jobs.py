@@ -12,6 +12,8 @@ which is idempotent when a batch is replayed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +46,25 @@ class StreamSource:
         return reader.parquet(self.folder)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on the executors' disks instead of in
+    their memory, unless the session names a state store itself. A query that goes on
+    from a checkpoint stays with the store it began with."""
+    unset = spark.conf.get(STATE_STORE, None) is None
+    if unset:
+        spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(STATE_STORE)
+
+
 def _run_append(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if available_now:
@@ -104,10 +125,11 @@ def stream_sales_dedup(spark: SparkSession, source: StreamSource, sink: str, che
 
     The state store remembers every distinct line seen (keyed on all nine
     columns, NULL equal to NULL); it is partitioned across the cluster like
-    a shuffle and checkpointed with the query.
+    a shuffle, kept on disk and checkpointed with the query.
     """
     raw = source.read(spark)
-    _finish(_run_append(raw.dropDuplicates(raw.columns), sink, checkpoint))
+    with state_on_disk(spark):
+        _finish(_run_append(raw.dropDuplicates(raw.columns), sink, checkpoint))
     return spark.read.schema(BRONZE["crm_sales_details"]).parquet(sink)
 
 
