@@ -26,6 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.sources.workspace import freeze
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Cuts a text before each word, so that spaces stay with the word before them.
 WORD_STARTS = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
@@ -105,7 +107,8 @@ def mix_sources(
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(doc_id, text).alias("place"),
     ).withColumn("at", F.pmod("place", F.lit(STREAM_BUCKETS)).cast("int"))
-    buckets = sized.groupBy("src", "at").agg(F.sum("size").alias("words"))
+    # Small, and read by several steps below, each of which would count all words again.
+    buckets = freeze(sized.groupBy("src", "at").agg(F.sum("size").alias("words")), "source-words")
     of_source = Window.partitionBy("src").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     offsets = buckets.select("src", "at", F.coalesce(F.sum("words").over(of_source), F.lit(0)).alias("words_before"))
     plan = targets(buckets.groupBy("src").agg(F.sum("words").alias("source_size")), weights, share, cap)
