@@ -111,7 +111,8 @@ def mix_sources(
     buckets = freeze(sized.groupBy("src", "at").agg(F.sum("size").alias("words")), "source-words")
     of_source = Window.partitionBy("src").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     offsets = buckets.select("src", "at", F.coalesce(F.sum("words").over(of_source), F.lit(0)).alias("words_before"))
-    plan = targets(buckets.groupBy("src").agg(F.sum("words").alias("source_size")), weights, share, cap)
+    # One row per source, which every step of the draw reads.
+    plan = freeze(targets(buckets.groupBy("src").agg(F.sum("words").alias("source_size")), weights, share, cap), "source-targets")
 
     in_bucket = Window.partitionBy("src", "at").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("start", F.coalesce(F.sum("size").over(in_bucket), F.lit(0))).join(offsets.join(plan, "src"), ["src", "at"])
@@ -170,7 +171,9 @@ def draw_slots(plan: DataFrame, block_words: int, shard_slots: int, seed: int) -
         .withColumn("slots", F.col("passes") * F.col("blocks") + F.ceil(F.col("rest") / block))
         .where("slots > 0")
     )
-    drawn = draw_sources(sources.select("src", "slots"), seed).repartition("src", "nth").join(sources, "src")
+    # A slot is a small row but its permutation takes time: the number of tasks is given.
+    tasks = int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = draw_sources(sources.select("src", "slots"), seed).repartition(tasks, "src", "nth").join(sources, "src")
     seeded = F.lit(seed)
     turn, index = F.floor(F.col("nth") / F.col("blocks")), F.col("nth") % F.col("blocks")
     # A source's last block may be short; it ends each pass, the others are permuted.
@@ -197,7 +200,7 @@ def draw_sources(sources: DataFrame, seed: int) -> DataFrame:
     slots = chunks.repartition(tasks, "src", "chunk").select("total", F.explode(places).alias("place"), "first")
     slots = slots.select((F.col("first") + F.col("place")).alias("at"), "total")
     slots = slots.select("at", F.pmod(F.xxhash64(F.lit(seed), "at"), "total").alias("draw"))
-    drawn = _numbered(_held_by(slots, "draw", ranges).select("at", "src", "slots"), "src")
+    drawn = freeze(_numbered(_held_by(slots, "draw", ranges).select("at", "src", "slots"), "src"), "slot-draws")
 
     counts = drawn.groupBy("src").agg(F.count("*").alias("had"))
     short = sources.join(counts, "src", "left").withColumn("had", F.coalesce("had", F.lit(0)))
