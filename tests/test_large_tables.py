@@ -31,6 +31,12 @@ def settings(spark, **values):
             spark.conf.set(k, v)
 
 
+def test_sales_lines_are_dealt_out_before_they_are_counted(spark, small_dir):
+    plan = duplicate_sales_lines(read_raw(spark, small_dir, "crm_sales_details"))._jdf.queryExecution().executedPlan().toString()
+    steps = re.findall(r"HashAggregate|Exchange|Scan parquet", plan)
+    assert steps[-2:] == ["Exchange", "Scan parquet"]
+
+
 def test_compressed_extract_files_load_the_same_rows(spark, small_dir, tmp_path):
     sales = read_raw(spark, small_dir, "crm_sales_details")
     size = {}
