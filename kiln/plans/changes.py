@@ -18,14 +18,15 @@ def extract_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFra
 
     Rows are equal when all columns are, NULL equal to NULL. A row's copies are counted on
     both sides: ``copies`` is how many came (above 0) or went (below 0), so a changed row
-    appears as one that went and one that came. Both extracts meet in a single grouping
-    whose copies are combined within each task first."""
+    appears as one that went and one that came. Both extracts meet in a single grouping.
+    Few rows of an extract are equal, so they are dealt out before they are counted: a
+    task then holds one partition's rows, however large the files are."""
     rows = []
     for name, new in after.items():
         old, columns = before[name], new.columns
         one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
         both = old.select(*columns, one.alias("_was"), none.alias("_is")).union(new.select(*columns, none, one))
-        counted = both.groupBy(*columns).agg(F.sum("_was").alias("_was"), F.sum("_is").alias("_is"))
+        counted = both.repartition(*columns).groupBy(*columns).agg(F.sum("_was").alias("_was"), F.sum("_is").alias("_is"))
         more = F.col("_is") - F.col("_was")
         totals = {"was": F.col("_was"), "is": F.col("_is"), "added": F.greatest(more, none), "removed": F.greatest(-more, none)}
         seen = Observation(f"kiln_changes_{name}_{uuid.uuid4().hex[:8]}")
