@@ -37,6 +37,15 @@ def test_sales_lines_are_dealt_out_before_they_are_counted(spark, small_dir):
     assert steps[-2:] == ["Exchange", "Scan parquet"]
 
 
+def test_orphans_are_found_without_shuffling_the_fact(spark):
+    fact = spark.createDataFrame([(1, 1), (1, 2), (3, 1), (None, 1), (1, None), (3, 9), (1, 1)], "a long, b long")
+    dims = [(spark.createDataFrame([(1,), (1,), (None,)], "a long"), "a"), (spark.createDataFrame([(1,), (9,)], "b long"), "b")]
+    found = check_orphans(fact, dims)
+    key = lambda r: tuple(-1 if v is None else v for v in r)
+    assert sorted(map(key, found.collect())) == [(-1, 1), (1, -1), (1, 2), (3, 1), (3, 9)]
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_compressed_extract_files_load_the_same_rows(spark, small_dir, tmp_path):
     sales = read_raw(spark, small_dir, "crm_sales_details")
     size = {}
