@@ -31,6 +31,20 @@ def settings(spark, **values):
             spark.conf.set(k, v)
 
 
+@pytest.mark.parametrize("frequent", [7, None])
+def test_lines_of_a_frequent_customer_do_not_meet_in_one_task(spark, frequent):
+    buyer = F.when(F.col("id") % 2 == 0, F.lit(frequent)).otherwise(F.col("id")).cast("long")
+    fact = spark.range(4000).select(F.col("id").alias("line"), buyer.alias("customer"))
+    dim = spark.range(0, 4000).select(F.col("id").alias("customer_id"), (F.col("id") + 10).alias("customer_key"))
+    with settings(spark, autoBroadcastJoinThreshold="-1", shuffle__partitions="16", adaptive__coalescePartitions__enabled="false"):
+        keyed = lookup_surrogate_keys(fact, [KeyLookup(dim, "customer", "customer_id", "customer_key", text_key=False)])
+        rows = keyed.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 4000
+    assert all(r.customer_key == (None if r.customer is None else r.customer + 10) for r in rows)
+    tasks = [r.task for r in rows]
+    assert max(map(tasks.count, set(tasks))) < 1000
+
+
 def test_sales_lines_are_dealt_out_before_they_are_counted(spark, small_dir):
     plan = duplicate_sales_lines(read_raw(spark, small_dir, "crm_sales_details"))._jdf.queryExecution().executedPlan().toString()
     steps = re.findall(r"HashAggregate|Exchange|Scan parquet", plan)
