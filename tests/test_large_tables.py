@@ -69,3 +69,14 @@ def test_compressed_extract_files_load_the_same_rows(spark, small_dir, tmp_path)
     plain, packed = (good_rows(csv_bulk_load(spark, f"{tmp_path}/{kind}", BRONZE["crm_sales_details"])) for kind in size)
     assert same(plain.collect(), packed.collect()) and len(plain.collect()) == sales.count()
     assert size["gzip"] < size["none"] / 2
+
+
+def test_keyed_lines_are_dealt_out_before_reports_group_them(spark):
+    fact = spark.range(6000).select(F.col("id").alias("line"), (F.col("id") % 3000).alias("customer"))
+    dim = spark.range(3000).select(F.col("id").alias("customer_id"), (F.col("id") + 10).alias("customer_key"))
+    lookup = [KeyLookup(dim, "customer", "customer_id", "customer_key", text_key=False)]
+    keyed = lookup_surrogate_keys(fact.coalesce(1), lookup, dealt=True, rows_per_task=500)
+    rows = keyed.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.line, r.customer_key) for r in rows) == [(n, n % 3000 + 10) for n in range(6000)]
+    tasks = [r.task for r in rows]
+    assert max(map(tasks.count, set(tasks))) < 1000
