@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kiln.operators.model import KeyLookup, lookup_surrogate_keys
 from kiln.operators.quality import check_orphans
 from kiln.plans.analytics import duplicate_sales_lines
+from kiln.plans.profile import profile_columns
 from kiln.schemas import BRONZE
 from kiln.sources.csv import csv_bulk_load, good_rows, write_csv_extract
 from kiln.sources.tables import read_raw
@@ -80,3 +81,12 @@ def test_keyed_lines_are_dealt_out_before_reports_group_them(spark):
     assert sorted((r.line, r.customer_key) for r in rows) == [(n, n % 3000 + 10) for n in range(6000)]
     tasks = [r.task for r in rows]
     assert max(map(tasks.count, set(tasks))) < 1000
+
+
+def test_rows_are_dealt_out_before_their_cells_are_counted(spark):
+    table = spark.range(1000).select("id", (F.col("id") % 3).cast("string").alias("kind"))
+    found = profile_columns({"t": table.coalesce(1)}, rows_per_task=100)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan.split("HashAggregate")[-1]
+    rows = {r.column_name: (r.row_count, r.distinct_values, r.top_rows) for r in found.collect()}
+    assert rows == {"id": (1000, 1000, 1), "kind": (1000, 3, 334)}
