@@ -9,6 +9,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from kiln.operators import keys
 from kiln.operators.model import KeyLookup, lookup_surrogate_keys
 from kiln.operators.quality import check_orphans
 from kiln.plans.analytics import duplicate_sales_lines
@@ -90,3 +91,10 @@ def test_rows_are_dealt_out_before_their_cells_are_counted(spark):
     assert "REPARTITION_BY_NUM" in plan.split("HashAggregate")[-1]
     rows = {r.column_name: (r.row_count, r.distinct_values, r.top_rows) for r in found.collect()}
     assert rows == {"id": (1000, 1000, 1), "kind": (1000, 3, 334)}
+
+
+def test_a_large_table_is_numbered_in_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 100)
+    numbered = keys.assign_surrogate_keys(spark.range(2000).select((-F.col("id")).alias("value")), ["value"], "key")
+    assert len(numbered.inputFiles()) >= 20
+    assert sorted((r.key, r.value) for r in numbered.collect()) == [(n, n - 2000) for n in range(1, 2001)]
