@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kiln import functions as kf
 from kiln import rules
+from kiln.operators.spread import copied_if_short
 
 
 def _sum_long(c: str) -> F.Column:
@@ -120,7 +121,7 @@ def sales_by_product_line_year(fact: DataFrame, products: DataFrame) -> DataFram
     line's share of the year's sales."""
     joined = fact.where(
         F.col("product_key").isNotNull() & F.col("order_date").isNotNull()
-    ).join(products.select("product_key", "product_line"), "product_key", "left")
+    ).join(copied_if_short(products.select("product_key", "product_line")), "product_key", "left")
     grouped = joined.groupBy("product_line", F.year("order_date").cast("int").alias("order_year")).agg(
         _sum_long("sales_amount").alias("total_sales"),
         _sum_long("quantity").alias("total_quantity"),

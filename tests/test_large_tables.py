@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from kiln.operators import keys
 from kiln.operators.model import KeyLookup, lookup_surrogate_keys
 from kiln.operators.quality import check_orphans
+from kiln.operators.spread import deal_out
+from kiln.plans import reports
 from kiln.plans.analytics import duplicate_sales_lines
 from kiln.plans.profile import profile_columns
 from kiln.schemas import BRONZE
@@ -98,3 +100,23 @@ def test_a_large_table_is_numbered_in_more_ranges(spark, monkeypatch):
     numbered = keys.assign_surrogate_keys(spark.range(2000).select((-F.col("id")).alias("value")), ["value"], "key")
     assert len(numbered.inputFiles()) >= 20
     assert sorted((r.key, r.value) for r in numbered.collect()) == [(n, n - 2000) for n in range(1, 2001)]
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def sold_lines(spark):
+    """Three lines an order, of two products, with the lines of an order in one part."""
+    lines = spark.range(300).selectExpr(
+        "cast(id div 3 as string) AS order_number", "id % 2 AS product_key", "id div 6 AS customer_key",
+        "date_add(DATE '2025-01-31', cast(id div 150 as int)) AS order_date", "10 AS sales_amount", "1 AS quantity")
+    return deal_out(lines, ["order_number"], 300, 50)
+
+
+def test_orders_of_a_product_line_are_counted_where_their_lines_are(spark):
+    products = spark.createDataFrame([(0, "Road"), (1, "Road")], "product_key long, product_line string")
+    with settings(spark, autoBroadcastJoinThreshold="1"):
+        found = reports.sales_by_product_line_year(sold_lines(spark), products)
+        assert len(re.findall(r"Exchange hashpartitioning\([^)]*(?:order_number|product_key)", plan_of(found))) == 1
+        assert [tuple(r) for r in found.collect()] == [("Road", 2025, 3000, 300, 100, 1.0)]
