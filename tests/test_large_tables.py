@@ -120,3 +120,12 @@ def test_orders_of_a_product_line_are_counted_where_their_lines_are(spark):
         found = reports.sales_by_product_line_year(sold_lines(spark), products)
         assert len(re.findall(r"Exchange hashpartitioning\([^)]*(?:order_number|product_key)", plan_of(found))) == 1
         assert [tuple(r) for r in found.collect()] == [("Road", 2025, 3000, 300, 100, 1.0)]
+
+
+def test_short_dimensions_are_looked_up_without_shuffling_the_fact(spark):
+    fact = spark.range(100).select("id", (F.col("id") % 60).alias("customer"))
+    dim = spark.range(50).select(F.col("id").alias("customer_id"), (F.col("id") + 10).alias("customer_key"))
+    with settings(spark, autoBroadcastJoinThreshold="1"):
+        keyed = lookup_surrogate_keys(fact, [KeyLookup(dim, "customer", "customer_id", "customer_key", text_key=False)])
+        assert "hashpartitioning" not in plan_of(keyed)
+        assert sorted((r.id, r.customer_key) for r in keyed.collect()) == [(n, n % 60 + 10 if n % 60 < 50 else None) for n in range(100)]
