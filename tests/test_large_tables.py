@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kiln.operators import keys
-from kiln.operators.model import KeyLookup, lookup_surrogate_keys
+from kiln.operators.model import KeyLookup, latest_per_key, lookup_surrogate_keys
 from kiln.operators.quality import check_orphans
 from kiln.operators.spread import deal_out
 from kiln.plans import reports
@@ -129,3 +129,10 @@ def test_short_dimensions_are_looked_up_without_shuffling_the_fact(spark):
         keyed = lookup_surrogate_keys(fact, [KeyLookup(dim, "customer", "customer_id", "customer_key", text_key=False)])
         assert "hashpartitioning" not in plan_of(keyed)
         assert sorted((r.id, r.customer_key) for r in keyed.collect()) == [(n, n % 60 + 10 if n % 60 < 50 else None) for n in range(100)]
+
+
+def test_customer_records_are_dealt_out_before_they_are_sorted(spark):
+    records = spark.range(1000).select((F.col("id") % 10).alias("customer"), F.col("id").alias("day"))
+    latest = latest_per_key(records.coalesce(1), ["customer"], "day", rows_per_task=100)
+    assert "REPARTITION_BY_NUM" in plan_of(latest).split("WindowGroupLimit")[-1]
+    assert sorted((r.customer, r.day) for r in latest.collect()) == [(n, 990 + n) for n in range(10)]
