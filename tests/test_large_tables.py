@@ -136,3 +136,10 @@ def test_customer_records_are_dealt_out_before_they_are_sorted(spark):
     latest = latest_per_key(records.coalesce(1), ["customer"], "day", rows_per_task=100)
     assert "REPARTITION_BY_NUM" in plan_of(latest).split("WindowGroupLimit")[-1]
     assert sorted((r.customer, r.day) for r in latest.collect()) == [(n, 990 + n) for n in range(10)]
+
+
+def test_orders_of_a_customer_are_counted_where_their_lines_are(spark):
+    customers = spark.range(50).selectExpr("id AS customer_key", "id AS customer_id", "'C' AS customer_number", "'France' AS country")
+    found = reports.report_customers(sold_lines(spark), customers)
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*order_number", plan_of(found))) == 1
+    assert {(r.orders, r.total_sales) for r in found.collect()} == {(2, 60)}
