@@ -77,15 +77,17 @@ def report_products(fact: DataFrame, products: DataFrame) -> DataFrame:
 def report_sales_monthly(fact: DataFrame) -> DataFrame:
     """Sales, quantity, orders and customers per month, with the change in
     sales from the previous month present in the output."""
-    monthly = (
+    # Two distinct counts repeat every row they read, so lines become orders first.
+    orders = (
         fact.where(F.col("order_date").isNotNull())
-        .groupBy(kf.month_start("order_date").alias("month"))
-        .agg(
-            _sum_long("sales_amount").alias("total_sales"),
-            _sum_long("quantity").alias("total_quantity"),
-            F.countDistinct("order_number").alias("orders"),
-            F.countDistinct("customer_key").alias("customers"),
-        )
+        .groupBy(kf.month_start("order_date").alias("month"), "order_number", "customer_key")
+        .agg(_sum_long("sales_amount").alias("sales"), _sum_long("quantity").alias("quantity"))
+    )
+    monthly = orders.groupBy("month").agg(
+        F.sum("sales").alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
+        F.countDistinct("order_number").alias("orders"),
+        F.countDistinct("customer_key").alias("customers"),
     )
     # One row per calendar month: a small, bounded table.
     w = Window.orderBy("month")

@@ -143,3 +143,9 @@ def test_orders_of_a_customer_are_counted_where_their_lines_are(spark):
     found = reports.report_customers(sold_lines(spark), customers)
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*order_number", plan_of(found))) == 1
     assert {(r.orders, r.total_sales) for r in found.collect()} == {(2, 60)}
+
+
+def test_lines_become_orders_before_a_month_counts_them_twice(spark):
+    found = reports.report_sales_monthly(sold_lines(spark))
+    assert "HashAggregate" in plan_of(found).split("Expand")[1]
+    assert [tuple(r)[1:] for r in found.collect()] == [(1500, 150, 50, 25, None), (1500, 150, 50, 25, 0)]
