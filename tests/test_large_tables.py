@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kiln.operators import keys
-from kiln.operators.model import KeyLookup, latest_per_key, lookup_surrogate_keys
+from kiln.operators.model import KeyLookup, Source, integrate_sources, latest_per_key, lookup_surrogate_keys
 from kiln.operators.quality import check_orphans
 from kiln.operators.spread import deal_out
 from kiln.plans import reports
@@ -149,3 +149,12 @@ def test_lines_become_orders_before_a_month_counts_them_twice(spark):
     found = reports.report_sales_monthly(sold_lines(spark))
     assert "HashAggregate" in plan_of(found).split("Expand")[1]
     assert [tuple(r)[1:] for r in found.collect()] == [(1500, 150, 50, 25, None), (1500, 150, 50, 25, 0)]
+
+
+@pytest.mark.parametrize("rows_per_task, join", [(40, "SortMergeJoin"), (50, "BroadcastHashJoin")])
+def test_a_long_source_is_not_held_whole_by_a_task(spark, rows_per_task, join):
+    customers = spark.range(60).select(F.col("id").cast("string").alias("number"))
+    countries = spark.range(50).select(F.col("id").cast("string").alias("cid"), F.lit("France").alias("cntry"))
+    found = integrate_sources(customers, "number", [Source(countries, "cid", {"country": "cntry"})], rows_per_task=rows_per_task)
+    assert join in plan_of(found)
+    assert sorted((int(r.number), r.country) for r in found.collect()) == [(n, "France" if n < 50 else None) for n in range(60)]
